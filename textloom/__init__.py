@@ -15,4 +15,15 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the live jobs.
 """
 
+import sys
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+
+# Python code that runs inside tasks (Arrow maps, streaming state functions)
+# is shipped by value, so executors need no installed copy of the package.
+try:
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, ValueError):
+    pass

@@ -7,10 +7,11 @@ they use a two-level prefix sum instead:
 1. Each row gets bucket columns that are monotone in the sort order
    (leading hex digits of a hash key, ``row_id div width``, a count and a
    token prefix ...). Buckets keep the order and spread the load.
-2. The weight of every bucket is summed (a partial/final aggregate whose
-   output is bounded by the number of buckets, not by the data).
-3. A running total over that small table gives each bucket's offset.
-4. A window partitioned by bucket adds the running total inside it.
+2. A window partitioned by bucket adds the running total inside it.
+3. The weight of every bucket is summed from those rows (an aggregate
+   whose output is bounded by the number of buckets, not by the data).
+4. A running total over that small table gives each bucket's offset,
+   joined back to the rows.
 
 The result is exact, deterministic under retries, and every step is a
 built-in JVM operator. The bucket table is joined without a hint, so AQE
@@ -53,7 +54,18 @@ def prefix_offsets(
     for name, col in zip(bnames, bucket_cols):
         b = b.withColumn(name, col)
 
-    counts = b.groupBy(*group_cols, *bnames).agg(F.sum("_w").alias("_bw"))
+    inside = (
+        Window.partitionBy(*group_cols, *bnames)
+        .orderBy(*_cols(order_cols))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = b.withColumn("_within", F.coalesce(F.sum("_w").over(inside), F.lit(0)).cast("long"))
+
+    # The bucket totals are read off the windowed rows (the last row's
+    # running total plus its own weight): those rows are already partitioned
+    # by bucket, so both branches share one exchange (Spark reuses it) and
+    # the data is scanned and shuffled once.
+    counts = rows.groupBy(*group_cols, *bnames).agg(F.max(F.col("_within") + F.col("_w")).alias("_bw"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
     before = by_group.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -62,13 +74,6 @@ def prefix_offsets(
         F.coalesce(F.sum("_bw").over(before), F.lit(0)).cast("long").alias("_boff"),
         F.sum("_bw").over(by_group).cast("long").alias(total),
     )
-
-    inside = (
-        Window.partitionBy(*group_cols, *bnames)
-        .orderBy(*_cols(order_cols))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows = b.withColumn("_within", F.coalesce(F.sum("_w").over(inside), F.lit(0)).cast("long"))
     out = rows.join(offsets, [*group_cols, *bnames], "inner")
     return out.withColumn(start, F.col("_boff") + F.col("_within")).drop(
         "_boff", "_within", "_w", *bnames

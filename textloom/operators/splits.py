@@ -52,7 +52,7 @@ def _expand(df: DataFrame, ranges: Column, cols: Sequence[str], hot_rows: int) -
             (F.col("_lo") + F.col("_p") * hot_rows).alias("_lo"),
             F.least(F.lit(hot_rows).cast("long"), F.col("_cnt") - F.col("_p") * hot_rows).alias("_cnt"),
         )
-        .repartition()
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     )
     both = cold.unionByName(hot)
     return both.select(
