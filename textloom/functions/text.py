@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A word is a maximal run of characters other than space, tab, newline and carriage return.
 WORD_PATTERN = r"[^ \t\n\r]+"
+# Runs of those separators.
+SEPARATOR_PATTERN = r"[ \t\n\r]+"
 
 # The post date text looks like 'Mon Apr 06 22:19:45 PDT 2026'.
 POST_DATE_PATTERN = r"^[A-Z][a-z]{2} ([A-Z][a-z]{2}) ([0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Z]{3,4} ([0-9]{4})$"
@@ -16,8 +18,12 @@ VALID_SENTIMENTS = (0, 2, 4)
 
 
 def words(text: Column) -> Column:
-    """Array of the words of a text; a null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+    """Array of the words of a text; a null text has none.
+
+    Splitting on separator runs and dropping the empty ends is the same as
+    extracting every maximal word, and cheaper.
+    """
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATOR_PATTERN), "")
 
 
 def binarize_label(target: Column, threshold: int = 2) -> Column:

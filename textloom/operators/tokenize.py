@@ -16,6 +16,10 @@ from textloom.functions.text import words
 from textloom.operators.vocabulary import BOS, EOS, UNK, word_entries
 
 
+# Largest token table shipped to every task for the word-to-id lookup.
+MAX_BROADCAST_TOKENS = 5_000_000
+
+
 def tokenize_words(
     df: DataFrame,
     key_col: str,
@@ -23,14 +27,16 @@ def tokenize_words(
     vocab: DataFrame,
     keep_cols: Sequence[str] = (),
     lowercase: bool = False,
+    max_broadcast_tokens: int = MAX_BROADCAST_TOKENS,
 ) -> DataFrame:
     """Encode texts to word ids between the markers; unknown words give 3.
 
-    Rows are hash-partitioned by key before words are exploded, so the
-    word-to-id join (broadcast by AQE when the table is small, a shuffle
-    join with skew splitting when not) and the regroup by key reuse that
-    partitioning. Empty, blank and null texts give ``[0, 2]``.
-    ``key_col`` must be unique.
+    Rows are hash-partitioned by key before words are exploded. The token
+    table is counted first: up to ``max_broadcast_tokens`` rows it is
+    broadcast, so the lookup is a map-side hash join and the regroup by
+    key reuses the partitioning (one shuffle of the texts in all); above
+    that it is a shuffle join, where AQE splits hot words. Empty, blank
+    and null texts give ``[0, 2]``. ``key_col`` must be unique.
     """
     keep = [c for c in keep_cols if c != key_col]
     text = F.col(text_col)
@@ -39,6 +45,8 @@ def tokenize_words(
     base = df.select(key_col, *keep, text.alias("_text")).repartition(key_col)
     exploded = base.select(key_col, *keep, F.posexplode_outer(words(F.col("_text"))).alias("_pos", "_tok"))
     vocab_words = word_entries(vocab).select(F.col("token").alias("_tok"), F.col("id").alias("_id"))
+    if vocab_words.count() <= max_broadcast_tokens:
+        vocab_words = F.broadcast(vocab_words)
     joined = exploded.join(vocab_words, "_tok", "left")
     item = F.when(
         F.col("_pos").isNotNull(), F.struct(F.col("_pos"), F.coalesce(F.col("_id"), F.lit(UNK)).alias("_id"))

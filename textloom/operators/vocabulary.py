@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import words
 from textloom.operators.ordering import prefix_offsets
+from textloom.session import spread
 
 # Special tokens and their fixed ids; <mask> takes the largest id.
 BOS, PAD, EOS, UNK = 0, 1, 2, 3
@@ -21,7 +22,7 @@ FIRST_WORD_ID = 4
 
 def word_counts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of every word over all rows (repeated texts count each time)."""
-    w = df.select(F.explode(words(F.col(text_col))).alias("token"))
+    w = spread(df.select(text_col)).select(F.explode(words(F.col(text_col))).alias("token"))
     return w.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -136,18 +136,43 @@ def embedding_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_and_report(spark: SparkSession, data: DataFrame, configs, key_col: str, vec_col: str, run_prefix: str,
-                   batches_per_epoch: int = 8):
-    """Fit the configurations on train rows; evaluate every epoch on val and test."""
+                   batches_per_epoch: int = 4, epochs: int = prep.EPOCHS, dropout: float = 0.3):
+    """Fit the configurations on train rows and evaluate every epoch on val.
+
+    Returns (fit results, head tuples, val metrics per run and epoch, the
+    persisted data). The test split is not touched here.
+    """
     data = data.persist()
     train = data.filter(F.col("split") == "train")
-    results = fitting.fit_heads(train, configs, key_col, vec_col, "label", epochs=prep.EPOCHS,
-                                batches_per_epoch=batches_per_epoch, seed=prep.SHUFFLE_SEED)
+    results = fitting.fit_heads(train, configs, key_col, vec_col, "label", epochs=epochs,
+                                batches_per_epoch=batches_per_epoch, dropout=dropout, seed=prep.SHUFFLE_SEED)
     heads = []
     for i, r in enumerate(results):
         heads += fitting.as_heads(f"{run_prefix}{i}", r)
     val = head.evaluate_heads(data.filter(F.col("split") == "val"), heads, key_col, vec_col)
-    test = head.evaluate_heads(data.filter(F.col("split") == "test"), heads, key_col, vec_col)
-    return results, heads, val, test, data
+    return results, heads, val, data
+
+
+def best_val_epochs(val_rows, run_ids, epochs: int) -> dict:
+    """Earliest epoch with the highest usable val accuracy, per run (or None)."""
+    by_run: dict = {}
+    for r in val_rows:
+        by_run.setdefault(r["run_id"], {})[r["epoch"]] = r
+    best = {}
+    for rid in run_ids:
+        acc = [(by_run.get(rid, {}).get(e), e) for e in range(epochs)]
+        usable = [(v["accuracy"], e) for v, e in acc if v is not None and v["accuracy"] is not None and v["accuracy"] == v["accuracy"]]
+        best[rid] = max(usable, key=lambda t: (t[0], -t[1]))[1] if usable else None
+    return best, by_run
+
+
+def test_once(data: DataFrame, heads, best: dict, key_col: str, vec_col: str) -> dict:
+    """Test metrics of each run's chosen epoch, in one pass over the test split."""
+    chosen = [h for h in heads if best.get(h[0]) is not None and h[1] == best[h[0]]]
+    if not chosen:
+        return {}
+    rows = head.evaluate_heads(data.filter(F.col("split") == "test"), chosen, key_col, vec_col).collect()
+    return {r["run_id"]: r for r in rows}
 
 
 def fit_classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +182,7 @@ def fit_classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics are written as the run's epoch log.
     """
     data = embedding_splits(spark, data_dir)
-    results, heads, val, _, cached = fit_and_report(
+    results, heads, val, cached = fit_and_report(
         spark, data, [fitting.HeadConfig(HEAD_RATE, "Adam")], "vec_id", "embedding", "head_fit_"
     )
     r = results[0]
@@ -174,24 +199,25 @@ def fit_classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid of learning rates and optimizers fitted together, chosen on val accuracy."""
+    """Grid of learning rates and optimizers fitted together, chosen on val accuracy.
+
+    All six heads are fitted in the same passes over the data; each grid
+    point's chosen epoch is scored on the test split once.
+    """
     data = embedding_splits(spark, data_dir)
     grid = [fitting.HeadConfig(lr, opt) for lr in GRID_RATES for opt in GRID_OPTIMIZERS]
-    results, heads, val, test, cached = fit_and_report(spark, data, grid, "vec_id", "embedding", "grid_")
-    val_rows = {(r["run_id"], r["epoch"]): r["accuracy"] for r in val.collect()}
-    test_rows = {(r["run_id"], r["epoch"]): r["accuracy"] for r in test.collect()}
+    results, heads, val, cached = fit_and_report(spark, data, grid, "vec_id", "embedding", "grid_")
+    run_ids = [f"grid_{i}" for i in range(len(grid))]
+    best, by_run = best_val_epochs(val.collect(), run_ids, prep.EPOCHS)
+    tests = test_once(cached, heads, best, "vec_id", "embedding")
     cached.unpersist()
     rows = []
-    for i, c in enumerate(grid):
-        accs = [(val_rows.get((f"grid_{i}", e)), e) for e in range(prep.EPOCHS)]
-        usable = [(a, e) for a, e in accs if a is not None and a == a]
-        best_acc, best_e = max(usable, key=lambda t: (t[0], -t[1])) if usable else (None, None)
-        rows.append([c.learning_rate, c.optimizer_name, best_e, best_acc,
-                     test_rows.get((f"grid_{i}", best_e)) if best_e is not None else None])
-    order = sorted(
-        [r for r in rows if r[3] is not None],
-        key=lambda r: (-r[3], r[0], 0 if r[1] == "Adam" else 1),
-    )
+    for rid, c in zip(run_ids, grid):
+        e = best[rid]
+        acc = by_run[rid][e]["accuracy"] if e is not None else None
+        t = tests.get(rid)
+        rows.append([c.learning_rate, c.optimizer_name, e, acc, t["accuracy"] if t else None])
+    order = sorted([r for r in rows if r[3] is not None], key=lambda r: (-r[3], r[0], 0 if r[1] == "Adam" else 1))
     chosen = (order[0][0], order[0][1]) if order else None
     out = [(r[0], r[1], r[2], r[3], r[4], (r[0], r[1]) == chosen) for r in rows]
     return spark.createDataFrame(
@@ -205,25 +231,25 @@ def tweet_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_hashed_features(ex, ["key", "split", "label"])
 
 
-def fit_tweet_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classifier stage on the posts: word-mode examples, hashed features, fitted head.
+def classifier_run(spark: SparkSession, data: DataFrame, run_id: str, config, job: str,
+                   epochs: int = prep.EPOCHS, dropout: float = 0.3, batches_per_epoch: int = 8) -> DataFrame:
+    """Fit one head on (key, split, label, features) rows, choose on val, test once, store.
 
-    The best epoch (earliest highest val accuracy) is scored on test once,
-    and its head weights are stored with their val accuracy and loss.
+    Returns one row per epoch with train and val loss, val accuracy,
+    is_best and, on the best row only, the test loss and accuracy. The
+    best epoch's weights are stored with its val accuracy and loss.
     """
-    data = tweet_feature_table(spark, data_dir)
-    results, heads, val, test, cached = fit_and_report(
-        spark, data, [fitting.HeadConfig(HEAD_RATE, "Adam")], "key", "features", "tweet_clf_", batches_per_epoch=16
+    results, heads, val, cached = fit_and_report(
+        spark, data, [config], "key", "features", f"{run_id}#", batches_per_epoch=batches_per_epoch,
+        epochs=epochs, dropout=dropout,
     )
+    rid = f"{run_id}#0"
     r = results[0]
-    vals = {row["epoch"]: row for row in val.collect()}
-    usable = [(vals[e]["accuracy"], e) for e in vals if vals[e]["accuracy"] is not None]
-    best_e = max(usable, key=lambda t: (t[0], -t[1]))[1] if usable else None
-    test_row = None
-    if best_e is not None:
-        best_head = [h for h in heads if h[1] == best_e]
-        tr = head.evaluate_heads(cached.filter(F.col("split") == "test"), best_head, "key", "features").collect()
-        test_row = tr[0] if tr else None
+    best, by_run = best_val_epochs(val.collect(), [rid], epochs)
+    best_e = best[rid]
+    test_row = test_once(cached, heads, best, "key", "features").get(rid)
+    cached.unpersist()
+    vals = by_run.get(rid, {})
     rows = []
     for e in range(len(r.train_loss)):
         v = vals.get(e)
@@ -233,13 +259,25 @@ def fit_tweet_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             test_row["loss_row_mean"] if is_best and test_row else None,
             test_row["accuracy"] if is_best and test_row else None,
         ))
-    cached.unpersist()
+    base = output_dir(spark, job)
     if best_e is not None:
-        stored = [row for row in fitting.weights_rows("tweet_clf_0", r) if row[1] == best_e]
+        stored = [row for row in fitting.weights_rows(run_id, r) if row[1] == best_e]
         w = spark.createDataFrame(stored, WEIGHTS_SCHEMA)
         v = vals[best_e]
         w = w.withColumn("val_accuracy", F.lit(v["accuracy"])).withColumn("val_loss", F.lit(v["loss_row_mean"]))
-        write_checkpoints(w, f"{output_dir(spark, 'tweet_classifier')}/store")
-    return spark.createDataFrame(
+        write_checkpoints(w, f"{base}/checkpoints")
+    log = spark.createDataFrame(
         rows, "epoch int, train_loss double, val_loss double, val_accuracy double, is_best boolean, test_loss double, test_accuracy double"
     )
+    log.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{base}/epoch_log")
+    return spark.read.parquet(f"{base}/epoch_log").drop("run_id")
+
+
+def fit_tweet_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classifier stage on the posts: word-mode examples, hashed features, fitted head.
+
+    The best epoch (earliest highest val accuracy) is scored on test once,
+    and its head weights are stored with their val accuracy and loss.
+    """
+    data = tweet_feature_table(spark, data_dir)
+    return classifier_run(spark, data, "tweet_clf", fitting.HeadConfig(HEAD_RATE, "Adam"), "tweet_classifier")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from textloom.functions.text import binarize_label, words
 from textloom.operators.encoding import encode_fixed_length as fix_length
 from textloom.operators.encoding import fixed_length_waste as waste_by_split
+from textloom.operators.joins import join_checked
 from textloom.operators.masking import mask_summary as tally_masks
 from textloom.operators.masking import mask_tokens
 from textloom.operators.packing import pack_sequences, pack_summary as summarize_packing
@@ -20,8 +21,9 @@ from textloom.operators.splits import batch_plan as plan_batches
 from textloom.operators.splits import epoch_order, exact_split
 from textloom.operators.tokenize import tokenize_bpe as encode_bpe
 from textloom.operators.tokenize import tokenize_words as encode_words
-from textloom.operators.vocabulary import build_vocabulary
-from textloom.session import output_dir, table
+from textloom.operators.vocabulary import build_vocabulary, validate_vocabulary
+from textloom.session import materialize as materialize_table
+from textloom.session import output_dir, spread, table
 
 # Seeds of the two stages' holdouts (validation first, then test).
 MLM_SEEDS = (42, 33)
@@ -38,13 +40,27 @@ TWEET_COLS = ["sentiment", "ids", "date", "flag", "user", "text"]
 
 
 def documents_split(spark: SparkSession, data_dir: str, seeds=MLM_SEEDS) -> DataFrame:
+    """Documents with split and ord.
+
+    Only the key goes through the split's two prefix-sum passes, and the
+    narrow (doc_id, split, ord) result is written once to the shared folder,
+    so every consumer (vocabulary, tokenizer) reuses it and the texts are
+    joined back once instead of being sorted by the windows.
+    """
     docs = table(spark, data_dir, "documents")
-    return exact_split(docs, "doc_id", seeds)
+    keys = materialize_table(exact_split(docs.select("doc_id"), "doc_id", seeds), "document_split")
+    return join_checked(docs, keys, "doc_id")
 
 
-def tweets_split(spark: SparkSession, data_dir: str, seeds=CLF_SEEDS) -> DataFrame:
+def tweets_split(spark: SparkSession, data_dir: str, seeds=CLF_SEEDS, materialize: bool = False) -> DataFrame:
+    """Every post row with split and ord (copies included).
+
+    With ``materialize`` the result is written once to the shared folder,
+    for jobs that read the split more than once.
+    """
     tw = table(spark, data_dir, "tweets").select(*TWEET_COLS)
-    return exact_split(tw, "ids", seeds, tie_cols=["text", "date", "flag", "user", "sentiment"], copies=True)
+    s = exact_split(tw, "ids", seeds, tie_cols=["text", "date", "flag", "user", "sentiment"], copies=True)
+    return materialize_table(s, "tweet_split") if materialize else s
 
 
 def split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +156,14 @@ def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("token", "id", "count")
 
 
+def vocabulary_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six checks of the stored token table and merge rules before tokenizing."""
+    return validate_vocabulary(table(spark, data_dir, "vocab"), table(spark, data_dir, "merges"))
+
+
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     s = documents_split(spark, data_dir)
-    vocab = build_vocabulary(s.filter(F.col("split") == "train"), "text")
+    vocab = materialize_table(build_vocabulary(s.filter(F.col("split") == "train"), "text"), "vocabulary")
     return encode_words(s, "doc_id", "text", vocab, keep_cols=["split"])
 
 
@@ -169,11 +190,11 @@ def encode_fixed_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier examples of the posts in word mode (split, label, 256 ids)."""
-    s = tweets_split(spark, data_dir)
+    s = tweets_split(spark, data_dir, materialize=True)
     s = s.withColumn("text", F.coalesce(F.col("text"), F.lit("")))
     s = s.withColumn("label", binarize_label(F.col("sentiment")))
     s = s.withColumn("_key", F.concat_ws(":", F.col("split"), F.col("ord")))
-    vocab = build_vocabulary(s.filter(F.col("split") == "train"), "text")
+    vocab = materialize_table(build_vocabulary(s.filter(F.col("split") == "train"), "text"), "vocabulary")
     tok = encode_words(s, "_key", "text", vocab, keep_cols=["ids", "split", "ord", "label"])
     return fix_length(tok, "input_ids", MAX_LEN)
 
@@ -208,11 +229,13 @@ def minimum_slice_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, tokens, 128-token chunks and remainder per split of the corpus.
 
     Word-mode token counts (words plus the two markers) do not depend on
-    the vocabulary, so the count reads the split and the word counts only.
+    the vocabulary, so each document is reduced to its id and token count
+    in the scan, and only that narrow table is split.
     """
-    s = documents_split(spark, data_dir)
-    n = (F.size(words(F.col("text"))) + 2).cast("long")
-    g = s.groupBy("split").agg(F.count(F.lit(1)).alias("documents"), F.sum(n).alias("tokens"))
+    docs = spread(table(spark, data_dir, "documents"))
+    counted = docs.select("doc_id", (F.size(words(F.col("text"))) + 2).cast("long").alias("_n"))
+    s = exact_split(counted, "doc_id", MLM_SEEDS)
+    g = s.groupBy("split").agg(F.count(F.lit(1)).alias("documents"), F.sum("_n").alias("tokens"))
     return g.select(
         "split", "documents", F.col("tokens").cast("long"),
         F.floor(F.col("tokens") / CHUNK_SIZE).cast("long").alias("chunks"),

@@ -28,3 +28,30 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/textloom/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing upstream),
+    computes the input exactly once, and gives the optimizer the table's
+    real size for later join decisions.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when it has fewer partitions than the cluster has cores.
+
+    Text tables with large rows can arrive in a few row groups; heavy
+    per-row work (splitting, tokenizing) then runs on a few cores. Inputs
+    that are already split finely are left alone, so no shuffle is added.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

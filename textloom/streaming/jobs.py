@@ -164,14 +164,18 @@ def index_table(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- batch log
 
 
+LOG_TABLES = ("epoch_metrics", "running_metrics", "checkpoints")
+
+
 def stream_batch_log(spark: SparkSession, source: str, out: str, runs: DataFrame | None = None,
-                     lateness: str = "2 hours", files_per_trigger: int | None = 1) -> None:
+                     lateness: str = "2 hours", files_per_trigger: int | None = 1,
+                     tables: tuple[str, ...] = LOG_TABLES) -> None:
     """Deduplicate the arriving batch log and keep per-run tables current.
 
     Each micro-batch appends its first-seen rows to the clean log, then
-    recomputes epoch metrics, running metrics and checkpoint epochs for
-    the runs it touched only, rewriting those runs' partitions. New
-    checkpoints are appended to a notices table.
+    recomputes the requested per-run tables (epoch metrics, running
+    metrics, checkpoint epochs) for the runs it touched only, rewriting
+    those runs' partitions. New checkpoints are appended to a notices table.
     """
     s = _read_stream(spark, source, BATCH_LOG_SCHEMA, files_per_trigger)
     s = s.withColumn("_event", F.col("ts").cast("timestamp"))
@@ -180,11 +184,15 @@ def stream_batch_log(spark: SparkSession, source: str, out: str, runs: DataFrame
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.select(*LOG_COLS).write.mode("overwrite").parquet(f"{out}/clean/mb={batch_id}")
         touched = batch.select("run_id").distinct()
+        if not tables:
+            return
         log = spark.read.parquet(f"{out}/clean").select(*LOG_COLS).join(touched, "run_id", "left_semi")
         em = runlog.epoch_metrics(log)
-        _overwrite_runs(em, f"{out}/epoch_metrics")
-        _overwrite_runs(runlog.running_metrics(log), f"{out}/running_metrics")
-        if runs is not None:
+        if "epoch_metrics" in tables:
+            _overwrite_runs(em, f"{out}/epoch_metrics")
+        if "running_metrics" in tables:
+            _overwrite_runs(runlog.running_metrics(log), f"{out}/running_metrics")
+        if runs is not None and "checkpoints" in tables:
             ck = runlog.checkpoint_epochs(em, runs)
             _overwrite_runs(ck, f"{out}/checkpoints")
             seen_path = f"{out}/notices"
