@@ -83,6 +83,9 @@ def exact_split(
     """
     s1, s2 = seeds
     cols = list(df.columns)
+    clash = [c for c in cols if c.startswith("_")]
+    if clash:
+        raise ValueError(f"columns starting with '_' are reserved for the split: {clash}")
     if copies:
         base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     else:

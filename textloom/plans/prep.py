@@ -233,9 +233,9 @@ def minimum_slice_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     in the scan, and only that narrow table is split.
     """
     docs = spread(table(spark, data_dir, "documents"))
-    counted = docs.select("doc_id", (F.size(words(F.col("text"))) + 2).cast("long").alias("_n"))
+    counted = docs.select("doc_id", (F.size(words(F.col("text"))) + 2).cast("long").alias("doc_tokens"))
     s = exact_split(counted, "doc_id", MLM_SEEDS)
-    g = s.groupBy("split").agg(F.count(F.lit(1)).alias("documents"), F.sum("_n").alias("tokens"))
+    g = s.groupBy("split").agg(F.count(F.lit(1)).alias("documents"), F.sum("doc_tokens").alias("tokens"))
     return g.select(
         "split", "documents", F.col("tokens").cast("long"),
         F.floor(F.col("tokens") / CHUNK_SIZE).cast("long").alias("chunks"),

@@ -4,7 +4,8 @@ Quotes are doubled inside quoted fields and backslash has no meaning, so
 both directions set ``escape='"'``. Quoted fields may hold newlines,
 which needs ``multiLine`` on read (a multi-line file is read whole by one
 task, so deliver many files for a large corpus). The texts ``NA`` and
-``null`` are kept as text; only an empty unquoted field is null.
+``null`` are kept as text; only an empty unquoted field is null, a quoted
+empty field stays an empty string, and blanks around a value are kept.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TWEET_SCHEMA = "sentiment int, ids long, date string, flag string, user string, text string"
+# Read-side marker for an unquoted empty field. An unquoted empty field is
+# missing (null); a quoted empty field ("") is an empty string.
+_MISSING = "\u0001"
 
 
 def read_labeled_csv(
@@ -31,8 +35,10 @@ def read_labeled_csv(
         .option("escape", '"')
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
+        .option("nullValue", _MISSING)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -48,6 +54,8 @@ def write_labeled_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1") ->
         .option("quoteAll", "false")
         .option("emptyValue", '""')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -68,5 +76,7 @@ def write_indexed_csv(df: DataFrame, path: str, index_col: str = "index", encodi
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
