@@ -62,6 +62,20 @@ def test_split_with_copies_is_exact_and_partition_free(spark):
     assert sorted(map(key, out.collect())) == sorted(map(key, again.collect()))
 
 
+def test_split_refines_a_hot_id(spark):
+    # Made-up rows: one id holds most rows, all distinct, with null and repeated texts.
+    hot = [(7, f"t{i % 40:02d}" if i % 9 else None) for i in range(120)]
+    data = hot + [(i, "x") for i in range(30)]
+    df = spark.createDataFrame(data, "ids long, text string")
+    plain = exact_split(df, "ids", (10, 9), tie_cols=["text"], copies=True)
+    refined = exact_split(df, "ids", (10, 9), tie_cols=["text"], copies=True, hot_bucket_weight=10)
+
+    def key(r):
+        return (r.split, r.ord, r.ids, r.text or "")
+
+    assert sorted(map(key, plain.collect())) == sorted(map(key, refined.collect()))
+
+
 def test_batches(spark):
     ordered = epoch_order(spark.range(70).withColumnRenamed("id", "k"), "k", 7, 2, 32)
     sizes = sorted(r["count"] for r in ordered.filter(F.col("epoch") == 0).groupBy("batch_id").count().collect())

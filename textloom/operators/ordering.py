@@ -30,6 +30,12 @@ def _cols(names) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+# Buckets heavier than this are split further when refining columns are given.
+HOT_BUCKET_WEIGHT = 1 << 22
+# Largest number of hot buckets shipped to every task as a broadcast table.
+MAX_HOT_BUCKETS = 1 << 16
+
+
 def prefix_offsets(
     df: DataFrame,
     order_cols: Sequence,
@@ -38,6 +44,8 @@ def prefix_offsets(
     weight: Column | None = None,
     start: str = "_start",
     total: str = "_total",
+    refine_cols: Sequence[Column] = (),
+    hot_weight: int = HOT_BUCKET_WEIGHT,
 ) -> DataFrame:
     """Add ``start`` (weight of all earlier rows of the group) and ``total``.
 
@@ -46,6 +54,12 @@ def prefix_offsets(
     ``bucket_cols`` must be monotone non-decreasing in that order.
     ``group_cols`` restart the sum and should have few distinct values
     (splits, epochs): the bucket table has groups x buckets rows.
+
+    ``refine_cols`` (also monotone in the order, after the bucket columns)
+    split skewed buckets: bucket weights are aggregated first, and only
+    rows of buckets heavier than ``hot_weight`` get the extra bucket
+    columns, so one hot key does not sort in a single task while the
+    bucket table stays small.
     """
     group_cols = list(group_cols)
     w = (weight if weight is not None else F.lit(1)).cast("long")
@@ -53,6 +67,19 @@ def prefix_offsets(
     b = df.withColumn("_w", w)
     for name, col in zip(bnames, bucket_cols):
         b = b.withColumn(name, col)
+    if refine_cols:
+        heavy = b.groupBy(*group_cols, *bnames).agg(F.sum("_w").alias("_bw0")).filter(F.col("_bw0") > hot_weight)
+        hot = heavy.select(*group_cols, *bnames, F.lit(True).alias("_hot"))
+        n_hot = hot.count()
+        if n_hot:
+            if n_hot <= MAX_HOT_BUCKETS:
+                hot = F.broadcast(hot)
+            b = b.join(hot, [*group_cols, *bnames], "left")
+            extra = [f"_b{len(bnames) + i}" for i in range(len(refine_cols))]
+            for name, col in zip(extra, refine_cols):
+                b = b.withColumn(name, F.when(F.col("_hot"), col))
+            b = b.drop("_hot")
+            bnames = bnames + extra
 
     inside = (
         Window.partitionBy(*group_cols, *bnames)
@@ -74,7 +101,10 @@ def prefix_offsets(
         F.coalesce(F.sum("_bw").over(before), F.lit(0)).cast("long").alias("_boff"),
         F.sum("_bw").over(by_group).cast("long").alias(total),
     )
-    out = rows.join(offsets, [*group_cols, *bnames], "inner")
+    keys = [*group_cols, *bnames]
+    off = offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_boff", total)
+    cond = [rows[k].eqNullSafe(off[f"_o{i}"]) for i, k in enumerate(keys)]
+    out = rows.join(off, cond, "inner").drop(*[f"_o{i}" for i in range(len(keys))])
     return out.withColumn(start, F.col("_boff") + F.col("_within")).drop(
         "_boff", "_within", "_w", *bnames
     )

@@ -72,6 +72,7 @@ def exact_split(
     copies: bool = False,
     digits: int = 3,
     hot_rows: int = HOT_GROUP_ROWS,
+    hot_bucket_weight: int | None = None,
 ) -> DataFrame:
     """Add ``split`` ('train', 'val', 'test') and ``ord`` to every row.
 
@@ -80,6 +81,10 @@ def exact_split(
     With ``copies=True`` every row is an item, repeated rows included, and
     ``tie_cols`` should name every other column so that only identical rows
     tie. With ``copies=False`` the id column must be a key.
+
+    A hash bucket heavier than ``hot_bucket_weight`` rows (one id holding
+    many distinct rows) is split further by the full hash and the leading
+    characters of the first string tie column, which keeps the order.
     """
     s1, s2 = seeds
     cols = list(df.columns)
@@ -91,11 +96,16 @@ def exact_split(
     else:
         base = df.withColumn("_n", F.lit(1).cast("long"))
     ties = [F.col(c) for c in tie_cols] + ([] if copies else [F.col(id_col)])
+    string_ties = [c for c in tie_cols if dict(df.dtypes).get(c) == "string"]
+    refine = [F.col("_h")] + ([F.substring(F.col(string_ties[0]), 1, 3)] if string_ties else [])
+    hot_kw = {"refine_cols": refine}
+    if hot_bucket_weight is not None:
+        hot_kw["hot_weight"] = hot_bucket_weight
 
     h1 = hash_key(s1, F.col(id_col))
     p1 = prefix_offsets(
         base.withColumn("_h", h1), [F.col("_h"), *ties], hash_buckets(F.col("_h"), digits),
-        weight=F.col("_n"), start="_s1", total="_n1",
+        weight=F.col("_n"), start="_s1", total="_n1", **hot_kw,
     )
     n_val = F.ceil(F.col("_n1") * F.lit(val_frac)).cast("long")
     p1 = p1.withColumn("_vc", _clamp(n_val - F.col("_s1"), F.lit(0).cast("long"), F.col("_n")))
@@ -104,7 +114,7 @@ def exact_split(
     h2 = hash_key(s2, F.col(id_col))
     p2 = prefix_offsets(
         p1.withColumn("_h", h2), [F.col("_h"), *ties], hash_buckets(F.col("_h"), digits),
-        weight=F.col("_rest"), start="_s2", total="_n2",
+        weight=F.col("_rest"), start="_s2", total="_n2", **hot_kw,
     )
     n_test = F.ceil(F.col("_m") * F.lit(test_frac)).cast("long")
     p2 = p2.withColumn("_nt", n_test)
