@@ -182,11 +182,18 @@ def stream_batch_log(spark: SparkSession, source: str, out: str, runs: DataFrame
     s = s.withWatermark("_event", lateness).dropDuplicates([*LOG_COLS, "_event"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*LOG_COLS).write.mode("overwrite").parquet(f"{out}/clean/mb={batch_id}")
-        touched = batch.select("run_id").distinct()
+        # The clean log is partitioned by (run_id, mb): a replayed batch
+        # overwrites exactly its own partitions, and a run's history is read
+        # by partition pruning instead of a scan of the whole log.
+        (
+            batch.select(*LOG_COLS).withColumn("mb", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id", "mb").parquet(f"{out}/clean")
+        )
         if not tables:
             return
-        log = spark.read.parquet(f"{out}/clean").select(*LOG_COLS).join(touched, "run_id", "left_semi")
+        touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
+        log = spark.read.parquet(f"{out}/clean").filter(F.col("run_id").isin(touched)).select(*LOG_COLS)
         em = runlog.epoch_metrics(log)
         if "epoch_metrics" in tables:
             _overwrite_runs(em, f"{out}/epoch_metrics")
