@@ -163,6 +163,26 @@ def test_head_and_loss(spark):
     assert round(ev.loss_batch_mean, 6) == 0.214094 and round(ev.loss_row_mean, 6) == 0.279408
 
 
+def test_array_scoring_functions(spark):
+    from textloom.functions.arrays import cross_entropy, pool_first_token, predict_class
+
+    rows = [([2.0, 0.0], 0), ([0.0, 0.0], 1), ([-1.0, 3.0], 1)]
+    df = spark.createDataFrame(rows, "z array<double>, y int")
+    got = df.select(predict_class(F.col("z")).alias("p"), cross_entropy(F.col("z"), F.col("y")).alias("l")).collect()
+    assert [r.p for r in got] == [0, 0, 1]
+    assert [round(r.l, 6) for r in got] == [0.126928, 0.693147, 0.01815]
+    h = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0]],)], "h array<array<double>>")
+    assert h.select(pool_first_token(F.col("h")).alias("v")).first().v == [1.0, 2.0]
+
+
+def test_run_id_format():
+    import datetime as dt
+
+    from textloom.sources.tables import new_run_id
+
+    assert new_run_id("ip-10-0-2-17", dt.datetime(2026, 5, 1, 13, 57, 14)) == "May01_13-57-14_ip-10-0-2-17"
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(5, fitting.WIDTH))

@@ -24,6 +24,7 @@ from textloom.operators.tokenize import tokenize_words as encode_words
 from textloom.operators.vocabulary import build_vocabulary, validate_vocabulary
 from textloom.session import materialize as materialize_table
 from textloom.session import output_dir, spread, table
+from textloom.sources.tables import load_vocabulary, save_vocabulary
 
 # Seeds of the two stages' holdouts (validation first, then test).
 MLM_SEEDS = (42, 33)
@@ -152,8 +153,8 @@ def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-mode token table from the training documents, stored for both stages."""
     vocab = vocabulary_from_documents(spark, data_dir)
     path = output_dir(spark, "vocabulary")
-    vocab.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("token", "id", "count")
+    save_vocabulary(vocab, path)
+    return load_vocabulary(spark, path).select("token", "id", "count")
 
 
 def vocabulary_validate(spark: SparkSession, data_dir: str) -> DataFrame:

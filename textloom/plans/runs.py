@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators import runlog
 from textloom.session import output_dir, table
+from textloom.sources.tables import log_run, log_scalars
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def run_summary_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run registry: hyperparameters, host and test metrics, appended to a table."""
     rows = run_summary_frame(spark, data_dir)
     path = output_dir(spark, "run_registry")
-    rows.write.mode("append").parquet(path)
+    log_run(rows, path)
     return spark.read.parquet(path)
 
 
@@ -187,5 +188,5 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scalar series of every run appended to a metrics table by model and run."""
     series = metric_series(_log(spark, data_dir), _runs(spark, data_dir))
     path = output_dir(spark, "run_metrics")
-    series.write.mode("append").partitionBy("model", "run_id").parquet(path)
+    log_scalars(series, path)
     return spark.read.parquet(path).select("run_id", "model", "tag", "epoch", "step", "value")
