@@ -26,6 +26,9 @@ CASES = {
     "mask_chunks": (prep, prep_sql),
     "mask_summary": (prep, prep_sql),
     "mlm_eval_feed": (prep, prep_sql),
+    "mlm_training_feed": (prep, prep_sql),
+    "encode_tweets_words": (prep, prep_sql),
+    "classifier_training_feed": (prep, prep_sql),
     "corpus_stats": (corpus, corpus_sql),
     "label_conflicts": (corpus, corpus_sql),
     "index_feed_load": (corpus, corpus_sql),

@@ -238,3 +238,65 @@ SELECT split, chunk_id, (chunk_id // 16)::BIGINT AS batch_id,
        list(label::INTEGER ORDER BY i) AS labels
 FROM k WHERE split IN ('val', 'test') GROUP BY split, chunk_id
 """
+
+# Word-mode classifier examples of the posts: split, label, train vocabulary, 256 ids.
+_TWEET_EXAMPLES = f"""
+{TWEET_SPLIT},
+lab AS (
+  SELECT ids, split, ord, coalesce(text, '') AS t,
+         CASE WHEN sentiment IS NULL THEN NULL WHEN sentiment > 2 THEN 1 ELSE 0 END::INTEGER AS label
+  FROM ts),
+tw AS (SELECT unnest(regexp_extract_all(t, '[^ \\t\\n\\r]+')) AS token FROM lab WHERE split = 'train'),
+twc AS (SELECT token, count(*) AS count FROM tw GROUP BY ALL),
+tvocab AS (SELECT token, (row_number() OVER (ORDER BY count DESC, token) + 3)::INTEGER AS id FROM twc),
+ttoks AS (
+  SELECT split, ord, unnest(regexp_extract_all(t, '[^ \\t\\n\\r]+')) AS token,
+         generate_subscripts(regexp_extract_all(t, '[^ \\t\\n\\r]+'), 1) AS pos
+  FROM lab),
+tids AS (
+  SELECT split, ord, list(coalesce(v.id, 3) ORDER BY pos) AS body
+  FROM ttoks LEFT JOIN tvocab v USING (token) GROUP BY split, ord),
+te AS (
+  SELECT lab.ids, lab.split, lab.ord, lab.label, coalesce(tids.body, []::INTEGER[]) AS body
+  FROM lab LEFT JOIN tids USING (split, ord)),
+tk AS (SELECT *, least(len(body), 254) AS keep FROM te),
+ex AS (
+  SELECT ids, split, ord,
+         [0] || body[1:keep] || [2] || list_resize([]::INTEGER[], 254 - keep, 1) AS input_ids,
+         list_resize([]::INTEGER[], keep + 2, 1) || list_resize([]::INTEGER[], 254 - keep, 0) AS attention_mask,
+         label
+  FROM tk)
+"""
+
+ENCODE_TWEETS_WORDS = f"WITH {_TWEET_EXAMPLES} SELECT * FROM ex"
+
+CLASSIFIER_TRAINING_FEED = f"""
+WITH {_TWEET_EXAMPLES},
+e AS (SELECT ex.*, unnest(range(0, 5))::INTEGER AS epoch FROM ex WHERE split = 'train' AND label IS NOT NULL),
+o AS (SELECT *, (row_number() OVER (PARTITION BY epoch ORDER BY md5('7:' || epoch::VARCHAR || ':' || ord::VARCHAR), ord) - 1)::BIGINT
+               AS pos FROM e)
+SELECT ord, epoch, pos, (pos // 32)::BIGINT AS batch_id, input_ids, attention_mask, label FROM o
+"""
+
+MLM_TRAINING_FEED = f"""
+WITH {_TOKEN_STREAM},
+ep AS (SELECT c.*, unnest(range(0, 5))::INTEGER AS epoch FROM chunks c WHERE split = 'train'),
+pos AS (
+  SELECT chunk_id, epoch, unnest(input_ids) AS x, unnest(attention_mask) AS m, generate_subscripts(input_ids, 1) - 1 AS i
+  FROM ep),
+h AS (SELECT *, md5('42:' || epoch::VARCHAR || ':train:' || chunk_id::VARCHAR || ':' || i::VARCHAR) AS hx FROM pos),
+u AS (SELECT *, ('0x' || substr(hx, 1, 8))::UBIGINT / 4294967296.0 AS u1,
+                ('0x' || substr(hx, 9, 8))::UBIGINT / 4294967296.0 AS u2,
+                ('0x' || substr(hx, 17, 8))::UBIGINT / 4294967296.0 AS u3 FROM h),
+k AS (SELECT *, x >= 4 AND u1 < 0.15 AS chosen FROM u),
+mk AS (
+  SELECT chunk_id, epoch,
+         list((CASE WHEN NOT chosen THEN x WHEN u2 < 0.8 THEN 7999 WHEN u2 < 0.9 THEN floor(u3 * 8000)::INTEGER ELSE x END)::INTEGER
+              ORDER BY i) AS input_ids,
+         list(m ORDER BY i) AS attention_mask,
+         list((CASE WHEN chosen THEN x ELSE -100 END)::INTEGER ORDER BY i) AS labels
+  FROM k GROUP BY chunk_id, epoch),
+o AS (SELECT *, (row_number() OVER (PARTITION BY epoch ORDER BY md5('7:' || epoch::VARCHAR || ':' || chunk_id::VARCHAR), chunk_id) - 1)::BIGINT
+               AS ord FROM mk)
+SELECT chunk_id, epoch, ord, (ord // 32)::BIGINT AS batch_id, input_ids, attention_mask, labels FROM o
+"""
