@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_root
+from paths import data_root
 from oracle import duck
 from textloom.plans import corpus, prep_sql
 

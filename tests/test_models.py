@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from paths import data_root
 from textloom.functions.text import binarize_label
 from textloom.operators import head
 from textloom.plans import models, runs

@@ -63,7 +63,7 @@ CASES = {
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, name, scale):
-    from conftest import data_root
+    from paths import data_root
 
     data_dir = f"{data_root()}/{scale}" if scale != "odd" else f"{data_root().rstrip('/')}/odd"
     job_module, sql_module = CASES[name]
