@@ -68,7 +68,7 @@ def test_groups_equal_all_pairs_comparison(spark, documents, monkeypatch):
             rows.append((1000 - len(rows), " ".join(copy)))
     rows += [(2000, None), (2001, ""), (2002, " \n"), (2003, "one two"), (2004, "ONE  two"), (2004, "ONE  two"), (None, "one two"), (None, "alone " * 9)]
     rows += [(2005, "long " * 70000)]
-    got = simhash.near_duplicates(documents(rows).withColumn("fp", F.lit("clash")), keep=["doc_id", "text"]).collect()
+    got = simhash.near_duplicates(documents(rows).withColumn("fp", F.lit("clash")), keep=["doc_id", "text"]).drop("group").collect()
     fps = [plain_fingerprint(t) for _, t in rows]
     want = zip([d for d, _ in rows], [t for _, t in rows], [f"{f:016x}" for f in fps], plain_components([d for d, _ in rows], fps))
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)

@@ -17,10 +17,8 @@ def one_of_each_group(docs: DataFrame, text: str = "text", id_col: str = "doc_id
     hashed = docs.withColumns({"_content": F.xxhash64(F.struct("*")), "_doc": F.col(id_col)})
     groups = near_duplicates(hashed, text, ["_doc", "_content"], "_doc")
     place = F.struct(F.col("_doc").isNull().alias("last"), "_doc", "_content")
-    # A group of null ids alone has no component id; its fingerprint names it well enough, as ids are never null otherwise.
-    group = [F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))]
     groups = materialize(groups, "document_groups")
-    best = materialize(groups.groupBy(*group).agg(F.min(place).alias("best")).select("best._doc", "best._content"), "kept_documents")
+    best = materialize(groups.groupBy("group").agg(F.min(place).alias("best")).select("best._doc", "best._content"), "kept_documents")
     packed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.struct("*")).alias("hash"), F.col(id_col).alias("id"))
     kept = packed.join(best, packed.id.eqNullSafe(best._doc) & (packed.hash == best._content), "left_semi").select("row.*")
     repeated = groups.join(best, ["_content"], "left_semi").count() > best.count()

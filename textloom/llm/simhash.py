@@ -222,13 +222,14 @@ def fingerprint_links(fps: DataFrame, radius: int = RADIUS, pieces: int = PIECES
 
 def near_duplicates(docs: DataFrame, text: str = "text", keep: list[str] | None = None, id_col: str = "doc_id",
                     radius: int = RADIUS, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """Each document's columns in ``keep``, its ``fingerprint`` and its ``component_id``.
+    """Each document's columns in ``keep``, its ``fingerprint``, ``component_id`` and ``group``.
 
     ``component_id`` is the smallest ``id_col`` among all documents that
     can be reached over fingerprints at most ``radius`` bits apart. Null,
     empty and blank texts have fingerprint zero, which links like any
     other. Repeated rows stay, in one component. A null id is never the
     smallest; a component of null ids alone has a null ``component_id``.
+    ``group`` tells components apart even where ids repeat.
     An empty table gives an empty result.
     """
     keep = [id_col] if keep is None else keep
@@ -237,11 +238,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", keep: list[str] | None
     roots = connected_components(fingerprint_links(distinct, radius), "fingerprint_components")
     rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.select("fp", "root").join(smallest, "root").select("fp", "component_id")
+    groups = rooted.select("fp", "root").join(smallest, "root").select("fp", "component_id", F.col("root").alias("group"))
     return prints.join(groups, "fp").select(
         *[F.col(f"row.`{c}`").alias(c) for c in keep],
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id",
+        "group",
     )
 
 
