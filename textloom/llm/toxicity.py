@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,8 +57,8 @@ def evidence(k: int, n: int, m: int, other: int) -> float:
     return 2 * total if k * other > m * n else -2 * total
 
 
-def _segments(texts: Sequence[bytes]) -> Counter:
-    """In how many texts each short segment of a word occurs."""
+def _segments(texts: Sequence[bytes], only: Container[bytes] | None = None) -> Counter:
+    """In how many texts each short segment of a word occurs, or each of those in ``only``."""
     known: dict[bytes, list[bytes]] = {}
     found: Counter = Counter()
     for text in texts:
@@ -66,7 +66,8 @@ def _segments(texts: Sequence[bytes]) -> Counter:
         for word in set(windows(text)):
             if word not in known:
                 w = b" %b " % word
-                known[word] = [w[i : i + n] for n in SEGMENT_BYTES for i in range(len(w) - n + 1)]
+                parts = (w[i : i + n] for n in SEGMENT_BYTES for i in range(len(w) - n + 1))
+                known[word] = [p for p in parts if only is None or p in only]
             own.update(known[word])
         found.update(own)
     return found
@@ -74,8 +75,9 @@ def _segments(texts: Sequence[bytes]) -> Counter:
 
 def train_dictionaries(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> tuple[bytes, bytes]:
     """Contents of the toxic and the ordinary dictionary, equally long."""
-    a, b = _segments(toxic), _segments(ordinary)
-    scored = {s: evidence(k, len(toxic), b[s], len(ordinary)) for s, k in a.items() if k >= MIN_SEGMENT_DOCS}
+    a = {s: k for s, k in _segments(toxic).items() if k >= MIN_SEGMENT_DOCS}
+    b = _segments(ordinary, a)
+    scored = {s: evidence(k, len(toxic), b[s], len(ordinary)) for s, k in a.items()}
     chosen: list[bytes] = []
     for s in sorted((s for s, v in scored.items() if v >= MIN_EVIDENCE), key=lambda s: (-scored[s], s)):
         if not any(s in c or c in s or s[1:] in c or s[:-1] in c for c in chosen):
