@@ -30,16 +30,29 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/textloom/{job}/{uuid.uuid4().hex}"
 
 
+# Has Spark remove a query's shuffle files as soon as the query ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage (a lost executor recomputes nothing upstream),
     computes the input exactly once, and gives the optimizer the table's
-    real size for later join decisions.
+    real size for later join decisions. Shuffle files of the write go at
+    once, so a job of many steps needs the disk of its largest step.
     """
     spark = df.sparkSession
     path = output_dir(spark, job)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
     return spark.read.parquet(path)
 
 
