@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.llm.batches import annotate, utf8
-from textloom.session import table
+from textloom.session import materialize, table
 
 # One word in 2 ** CUT_BITS starts a chunk; no chunk has more than MAX_CHUNK_WORDS.
 CUT_BITS = 2
@@ -28,6 +28,8 @@ MAX_CHUNK_WORDS = 32
 # chunks at both ends of a passage don't count, so passages are some 10 words longer.
 MIN_RUN_WORDS = 25
 
+NO_ID = (1 << 63) - 1
+
 GEAR = np.random.default_rng(20240229).integers(0, 1 << 16, 256, np.uint16)
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
@@ -73,27 +75,24 @@ def document_chunks(docs: DataFrame, key: list[Column], text: str = "text") -> D
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, contents = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            missing = batch.column(0).is_null().to_numpy(zero_copy_only=False)
+            ids, contents = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             parts: list[list[np.ndarray]] = []
             for row, value in enumerate(batch.column(2).to_pylist()):
                 offsets, words, digests = chunks(value)
                 n = len(digests)
                 parts.append([np.full(n, row), np.arange(n), offsets[:-1][:n], offsets[1:], words, np.array(digests, np.uint64).view(np.int64)])
-                if sum(len(p[0]) for p in parts[-200:]) > 100_000 or row == batch.num_rows - 1 or row % 200 == 199:
+                if len(parts) == 200 or row == batch.num_rows - 1:
                     row_of, at, start, stop, size, digest = (np.concatenate(c) for c in zip(*parts))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[row_of].astype(np.int64) if not missing.any() else np.nan_to_num(ids[row_of]).astype(np.int64), mask=missing[row_of]), pa.array(contents[row_of]), *(pa.array(c.astype(np.int32)) for c in (at, start, stop, size)), pa.array(digest)],
-                        names=["doc", "content", "at", "start", "stop", "words", "digest"],
-                    )
+                    numbers = [pa.array(c.astype(np.int32)) for c in (at, start, stop, size)]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[row_of]), pa.array(contents[row_of]), *numbers, pa.array(digest)], names=["doc", "content", "at", "start", "stop", "words", "digest"])
                     parts = []
 
     return docs.select(*key, F.col(text).cast("binary")).mapInArrow(run, CHUNK)
 
 
 def document_key(docs: DataFrame, id_col: str = "doc_id") -> list[Column]:
-    """Two longs that identify a row: its id and a hash of all its columns. Rows repeated whole count as one document."""
-    return [F.col(id_col).cast("long").alias("doc"), F.xxhash64(F.struct("*")).alias("content")]
+    """Two longs that identify a row: its id, where null counts as the largest, and a hash of all its columns."""
+    return [F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(F.struct("*")).alias("content")]
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", id_col: str = "doc_id", min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
@@ -101,14 +100,14 @@ def repeated_passages(docs: DataFrame, text: str = "text", id_col: str = "doc_id
 
     Returns ``doc``, ``content`` (the document's key), ``start`` and
     ``stop`` (UTF-8 byte offsets), ``words`` and ``kept_in``, the id of a
-    document that keeps the passage. The document with the smallest id
-    keeps it. Repeats within one document are left alone, as are rows
-    repeated whole. Null and blank texts have no passages.
+    document that keeps the passage: the smallest that has it. Repeats
+    within one document are left alone; rows with the same id, or without
+    one, count as one document here. Null and blank texts have no passages.
     """
     found = document_chunks(docs, document_key(docs, id_col), text)
-    place = F.struct(F.col("doc").isNull().alias("last"), "doc", "content")
-    known = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("other")).filter("first <> other").select("digest", "first")
-    repeats = found.join(known, "digest").filter(place != F.col("first")).select("doc", "content", "at", "start", "stop", "words", F.col("first.doc").alias("kept_in"))
+    holders = found.groupBy("digest").agg(F.min("doc").alias("kept_in"), F.max("doc").alias("last"))
+    known = materialize(holders.filter("kept_in < last").select("digest", "kept_in"), "repeated_chunks")
+    repeats = found.join(known, "digest").filter("doc > kept_in").select("doc", "content", "at", "start", "stop", "words", "kept_in")
     run = F.col("at") - F.row_number().over(Window.partitionBy("doc", "content").orderBy("at"))
     return (
         repeats.withColumn("run", run)
@@ -125,9 +124,10 @@ def without_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     Documents of which nothing but white space is left go; documents that
     were blank before stay.
     """
-    cuts = repeated_passages(docs, text, id_col, min_run_words).groupBy("doc", "content").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    passages = repeated_passages(docs, text, id_col, min_run_words)
+    cuts = materialize(passages.groupBy("doc", "content").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")), "repeated_passages")
     packed = docs.select(F.struct("*").alias("row"), *document_key(docs, id_col))
-    same = packed.doc.eqNullSafe(cuts.doc) & (packed.content == cuts.content)
+    same = (packed.doc == cuts.doc) & (packed.content == cuts.content)
     both = packed.join(cuts, same, "left").select("row", "cuts")
 
     def run(rows: pa.StructArray) -> list[pa.Array]:
@@ -146,4 +146,4 @@ def without_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage that a document shares with an earlier one."""
     found = repeated_passages(table(spark, data_dir, "documents"))
-    return found.select(F.col("doc").alias("doc_id"), "kept_in", "start", "stop", F.col("words").alias("n_words"))
+    return found.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "kept_in", "start", "stop", F.col("words").alias("n_words"))

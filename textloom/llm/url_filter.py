@@ -94,6 +94,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the standing host rules on every web page."""
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    listed = [F.struct(*[F.lit(v).alias(k) for k, v in zip(("host", "path", "verdict"), rule)]) for rule in RULES]
+    rules = spark.range(1).select(F.inline(F.array(*listed)))
     judged = judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return judged.select("row.page_id", "host", "path", "rule", "verdict")
