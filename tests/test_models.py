@@ -80,3 +80,13 @@ def test_run_registry_reads_back(spark):
                 assert v == str(stored)
         for k in runs.runlog.PARAM_KEYS:
             assert (k in r.params) == (p[k] is not None)
+
+
+def test_every_grid_point_reaches_the_majority_share(spark, sf01):
+    from textloom.plans import models
+
+    rows = models.head_hyperparameter_search(spark, sf01).collect()
+    data = models.embedding_splits(spark, sf01).filter("split = 'val' and label is not null")
+    counts = [r["count"] for r in data.groupBy("label").count().collect()]
+    least = 100.0 * max(counts) / sum(counts) - 2
+    assert len(rows) == 6 and all(r.best_val_accuracy >= least for r in rows), (least, rows)

@@ -63,8 +63,9 @@ def checkpoint_problems(weights: DataFrame, shapes: dict[str, list[int]] = HEAD_
 
 
 def valid_checkpoints(weights: DataFrame) -> DataFrame:
-    """Tensor rows of checkpoints that have exactly the expected tensors."""
-    bad = checkpoint_problems(weights).select("run_id", "epoch")
+    """Tensor rows of checkpoints that have exactly the expected tensors; their weights may be non-finite."""
+    misshapen = F.exists("problems", lambda p: ~p.startswith("nonfinite "))
+    bad = checkpoint_problems(weights).filter(misshapen).select("run_id", "epoch")
     return weights.join(bad, ["run_id", "epoch"], "left_anti").filter(F.col("name").isin(*HEAD_SHAPES))
 
 

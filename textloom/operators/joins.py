@@ -22,4 +22,4 @@ def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how:
     """
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
-    return big.hint("shuffle_hash").join(small, on, how) if how == "inner" else big.join(small, on, how)
+    return big.join(small, on, how)

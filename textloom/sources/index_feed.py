@@ -34,8 +34,8 @@ def parse_records(feed: DataFrame) -> DataFrame:
     recs = parsed.select(
         "fetch_id", "fetched_at", "usable", F.posexplode_outer(F.col("_p.data")).alias("pos", "_r")
     )
-    text = F.trim(F.col("_r.score"))
-    num = F.expr("try_cast(trim(_r.score) AS DOUBLE)")
+    text = F.regexp_replace(F.col("_r.score"), r"^\s+|\s+$", "")
+    num = text.try_cast("double")
     whole = num.isNotNull() & (num == F.floor(num)) & (num >= 0) & (num <= 100) & text.rlike(r"^[0-9]+(\.0+)?$")
     day = F.try_to_date(F.col("_r.day"), "dd-MM-yyyy")
     day = F.when(F.col("_r.day").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), day)

@@ -9,10 +9,9 @@ a restart resumes without loss or repeats:
 * tables that are "updated in place" are rewritten per affected run_id
   partition (dynamic partition overwrite) or as a new version folder.
 
-Repeated batch-log rows are dropped by a streaming ``dropDuplicates`` on
-all columns with a watermark on ``ts``; the watermark delay must exceed
-the largest lateness, so no row is ever dropped for being late and the
-dedup state stays bounded.
+Repeated rows are found by comparing each micro-batch with the rows that
+earlier ones stored for the same runs or days. There is no watermark, so no
+row is dropped for being late, however late it is.
 """
 
 from __future__ import annotations
@@ -57,6 +56,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _first_seen(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, schema: str, part: str) -> DataFrame:
+    """Rows of ``batch`` that no earlier micro-batch stored under ``path``, each once.
+
+    ``path`` is partitioned by ``part`` and ``mb``, the micro-batch. Only
+    partitions that ``batch`` touches are read. Rows of this or a later
+    micro-batch are ignored, so a replay gives the same rows.
+    """
+    cols = batch.columns
+    rows = batch.withColumn("mb", F.lit(batch_id))
+    if _exists(spark, path):
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        stored = spark.read.schema(f"{schema}, mb int").parquet(path)
+        rows = rows.unionByName(stored.filter(F.col(part).isin(touched) & (F.col("mb") < batch_id)).select(*cols, "mb"))
+    return rows.groupBy(*cols).agg(F.min("mb").alias("mb")).filter(F.col("mb") == batch_id)
+
+
+def _append(rows: DataFrame, path: str, part: str) -> None:
+    """Store the rows of one micro-batch; a replay overwrites its own partitions."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, "mb").parquet(path)
+
+
 def _latest_version(spark: SparkSession, base: str, below: int | None = None) -> str | None:
     """Newest ``v=<n>`` folder under ``base`` with a finished write (and n < below).
 
@@ -105,22 +125,22 @@ def ingested_tweets(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame
     return valid, quarantine
 
 
-def stream_daily_sentiment(spark: SparkSession, source: str, out: str, lateness: str = "12 days",
-                           files_per_trigger: int | None = 1) -> None:
+def stream_daily_sentiment(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = 1) -> None:
     """Daily positive/negative/neutral counts kept current as posts arrive.
 
-    Posts are deduplicated across batches with a watermark on the day in
-    their date text; each batch's counts are added to the daily table,
-    which is rewritten as a new version.
+    Posts are stored by day, and only those not seen before count. Each
+    batch's counts are added to the daily table, which is rewritten as a
+    new version.
     """
     from textloom.functions.text import post_day
 
     s = _read_stream(spark, source, TWEETS_SCHEMA, files_per_trigger)
-    s = s.withColumn("_day_ts", post_day(F.col("date")).cast("timestamp")).filter(F.col("_day_ts").isNotNull())
-    s = s.withWatermark("_day_ts", lateness).dropDuplicates([*TWEET_COLS, "_day_ts"])
+    s = s.withColumn("post_day", post_day(F.col("date"))).filter(F.col("post_day").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = daily_sentiment(batch.select(*TWEET_COLS)).select("day", "positives", "negatives", "neutrals")
+        _append(_first_seen(spark, batch, batch_id, f"{out}/posts", f"{TWEETS_SCHEMA}, post_day date", "post_day"), f"{out}/posts", "post_day")
+        stored = spark.read.schema(f"{TWEETS_SCHEMA}, post_day date, mb int").parquet(f"{out}/posts")
+        counts = daily_sentiment(stored.filter(F.col("mb") == batch_id).select(*TWEET_COLS)).select("day", "positives", "negatives", "neutrals")
         prev = _latest_version(spark, f"{out}/daily", below=batch_id)
         if prev is not None:
             counts = counts.unionByName(spark.read.parquet(prev).select("day", "positives", "negatives", "neutrals"))
@@ -168,32 +188,24 @@ LOG_TABLES = ("epoch_metrics", "running_metrics", "checkpoints")
 
 
 def stream_batch_log(spark: SparkSession, source: str, out: str, runs: DataFrame | None = None,
-                     lateness: str = "2 hours", files_per_trigger: int | None = 1,
+                     files_per_trigger: int | None = 1,
                      tables: tuple[str, ...] = LOG_TABLES) -> None:
     """Deduplicate the arriving batch log and keep per-run tables current.
 
     Each micro-batch appends its first-seen rows to the clean log, then
     recomputes the requested per-run tables (epoch metrics, running
     metrics, checkpoint epochs) for the runs it touched only, rewriting
-    those runs' partitions. New checkpoints are appended to a notices table.
+    those runs' partitions. New checkpoints are appended to a notices table,
+    and again when rows that arrive later correct their value.
     """
     s = _read_stream(spark, source, BATCH_LOG_SCHEMA, files_per_trigger)
-    s = s.withColumn("_event", F.col("ts").cast("timestamp"))
-    s = s.withWatermark("_event", lateness).dropDuplicates([*LOG_COLS, "_event"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The clean log is partitioned by (run_id, mb): a replayed batch
-        # overwrites exactly its own partitions, and a run's history is read
-        # by partition pruning instead of a scan of the whole log.
-        (
-            batch.select(*LOG_COLS).withColumn("mb", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id", "mb").parquet(f"{out}/clean")
-        )
+        _append(_first_seen(spark, batch.select(*LOG_COLS), batch_id, f"{out}/clean", BATCH_LOG_SCHEMA, "run_id"), f"{out}/clean", "run_id")
         if not tables:
             return
         touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        log = spark.read.parquet(f"{out}/clean").filter(F.col("run_id").isin(touched)).select(*LOG_COLS)
+        log = clean_log(spark, out).filter(F.col("run_id").isin(touched))
         em = runlog.epoch_metrics(log)
         if "epoch_metrics" in tables:
             _overwrite_runs(em, f"{out}/epoch_metrics")
@@ -205,7 +217,8 @@ def stream_batch_log(spark: SparkSession, source: str, out: str, runs: DataFrame
             seen_path = f"{out}/notices"
             fresh = ck.select("run_id", "epoch", "value")
             if _exists(spark, seen_path):
-                fresh = fresh.join(spark.read.parquet(seen_path).select("run_id", "epoch"), ["run_id", "epoch"], "left_anti")
+                # A replay must not see what it announced the first time.
+                fresh = fresh.join(notices(spark, out, below=batch_id), ["run_id", "epoch", "value"], "left_anti")
             fresh.write.mode("overwrite").parquet(f"{seen_path}/mb={batch_id}")
 
     _run(s, sink, f"{out}/_checkpoint")
@@ -221,12 +234,16 @@ def _overwrite_runs(df: DataFrame, path: str) -> None:
 
 
 def clean_log(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/clean").select(*LOG_COLS)
+    return spark.read.schema(f"{BATCH_LOG_SCHEMA}, mb int").parquet(f"{out}/clean").select(*LOG_COLS)
 
 
 def run_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     return spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}")
 
 
-def notices(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/notices")
+def notices(spark: SparkSession, out: str, below: int | None = None) -> DataFrame:
+    """The last notice of each checkpoint, of micro-batches before ``below`` if given."""
+    sent = spark.read.schema("run_id string, epoch int, value double, mb int").parquet(f"{out}/notices")
+    if below is not None:
+        sent = sent.filter(F.col("mb") < below)
+    return sent.groupBy("run_id", "epoch").agg(F.max_by("value", "mb").alias("value"))
