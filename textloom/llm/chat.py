@@ -67,7 +67,11 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         here, there = F.struct("node", "above"), F.struct(F.col("up").alias("node"), (F.col("above") + (1 << k)).alias("above"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
         paths = paths.join(upper, paths.tree.eqNullSafe(upper.t) & (paths.node == upper.n), "left").select("tree", "leaf", F.inline(both))
-    return paths
+    # A path that runs into a reply left out above ends there, and is left out too.
+    paths = materialize(paths, "reply_paths")
+    known = kept.select(F.col("tree").alias("t"), F.col("node").alias("n"))
+    broken = paths.join(known, paths.tree.eqNullSafe(known.t) & (paths.node == known.n), "left_anti").select(F.col("tree").alias("t"), F.col("leaf").alias("l")).distinct()
+    return paths.join(broken, paths.tree.eqNullSafe(broken.t) & (paths.leaf == broken.l), "left_anti")
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
