@@ -26,7 +26,7 @@ VOCABULARY = "piece_bpe_32k.model"
 # A word with the space before it, or any other white-space character.
 WORDS = re.compile(r" ?[^\s]+|\s")
 # Nodes after which a task starts a new trie.
-MAX_NODES = 2_000_000
+MAX_NODES = 1_000_000
 
 
 def piece_scores(path: str) -> dict[str, float]:
