@@ -35,18 +35,17 @@ def test_stored_head_weights_reproduce_val_metrics(spark):
     from textloom.operators import fitting
 
     data = models.embedding_splits(spark, _dir())
-    results, heads, val, cached = models.fit_and_report(
+    results, heads, val, data = models.fit_and_report(
         spark, data, [fitting.HeadConfig(models.HEAD_RATE, "Adam")], "vec_id", "embedding", "law_"
     )
     rows = fitting.weights_rows("law_0", results[0])
     stored = spark.createDataFrame(rows, models.WEIGHTS_SCHEMA)
-    reread = head.evaluate_heads(cached.filter(F.col("split") == "val"), head.collect_heads(stored))
-    a = {(r.run_id, r.epoch): (r.accuracy, r.loss_row_mean) for r in val.collect()}
+    reread = head.evaluate_heads(data.filter(F.col("split") == "val"), head.collect_heads(stored))
+    a = {(r.run_id, r.epoch): (r.accuracy, r.loss_row_mean) for r in head.evaluate_batches(val).collect()}
     b = {(r.run_id, r.epoch): (r.accuracy, r.loss_row_mean) for r in reread.collect()}
     assert a.keys() == b.keys()
     for k in a:
         assert math.isclose(a[k][0], b[k][0]) and math.isclose(a[k][1], b[k][1], rel_tol=1e-9)
-    cached.unpersist()
 
 
 def test_tweet_classifier_laws(spark):

@@ -114,7 +114,7 @@ def test_pack_rejoins_to_stream_prefix(spark):
     )
     stream = [t for _, _, ids in rows for t in ids]
     for width in (3, 1000):
-        chunks = sorted((r.chunk_id, r.input_ids) for r in pack_sequences(df, chunk_size=7, bucket_width=width).collect())
+        chunks = sorted((r.chunk_id, r.input_ids) for r in pack_sequences(df, chunk_size=7, buckets=width).collect())
         flat = [t for _, c in chunks for t in c]
         assert [c for c, _ in chunks] == list(range(len(stream) // 7))
         assert flat == stream[: len(flat)]
@@ -158,7 +158,8 @@ def test_head_and_loss(spark):
     df = df.withColumn("pred", F.when(F.col("logit0") >= F.col("logit1"), 0).otherwise(1))
     losses = [round(r.l, 6) for r in df.select(head.row_loss(F.col("logit0"), F.col("logit1"), F.col("label")).alias("l")).collect()]
     assert losses == [0.126928, 0.693147, 0.01815]
-    ev = head.evaluate_scores(df.withColumn("run_id", F.lit("r")).withColumn("epoch", F.lit(0))).first()
+    scored = df.withColumn("run_id", F.lit("r")).withColumn("epoch", F.lit(0))
+    ev = head.evaluate_batches(head.batch_scores(scored)).first()
     assert round(ev.accuracy, 6) == 66.666667
     assert round(ev.loss_batch_mean, 6) == 0.214094 and round(ev.loss_row_mean, 6) == 0.279408
 

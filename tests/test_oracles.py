@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare, duck
-from textloom.plans import corpus, corpus_sql, ingest, ingest_sql, models, models_sql, prep, prep_sql, runs, runs_sql
+from textloom.plans import corpus, corpus_sql, ingest, ingest_sql, models, models_sql, prep, prep_sql, runs, runs_sql, serving, serving_sql
 
 CASES = {
     "minimum_slice_chunk_counts": (prep, prep_sql),
@@ -56,6 +56,8 @@ CASES = {
     "count_model_fit": (models, models_sql),
     "masked_lm_loss": (models, models_sql),
     "mlm_count_model_selection": (models, models_sql),
+    "chunk_provenance": (prep, prep_sql),
+    "publish_best_models": (serving, serving_sql),
     "smoke_csv_export": (ingest, ingest_sql),
 }
 

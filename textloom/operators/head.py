@@ -2,26 +2,30 @@
 
 A head maps a 64-wide vector ``x`` to logits ``W2 . relu(W1 . x + b1) + b2``.
 Checkpoints are stored as tensor rows (run_id, epoch, name, shape,
-weights) in row-major order. Their number grows with runs and epochs,
-not with the data, so valid checkpoints are collected once (after a
-size check) and broadcast to an Arrow map that scores every vector with
-every checkpoint as one matrix product per batch; checkpoint sets above
-the limit are scored in several passes.
+weights) in row-major order. Groups of valid checkpoints, of about 9 MB
+each, are broadcast to an Arrow map that scores every vector with every
+checkpoint of the group as one matrix product per batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from textloom.operators.ordering import prefix_offsets, range_buckets
+from textloom.operators.ordering import balanced_buckets, prefix_offsets
 
 # Expected tensors of a head: name and shape.
 HEAD_SHAPES = {"W1": [64, 64], "b1": [64], "W2": [2, 64], "b2": [2]}
 MAX_CHECKPOINTS_PER_PASS = 256
+# Rows x checkpoints whose hidden layer (64 doubles each) a task holds at a time.
+MAX_HIDDEN_ROWS = 1 << 17
 
 
 def _product(shape):
@@ -69,35 +73,16 @@ def valid_checkpoints(weights: DataFrame) -> DataFrame:
     return weights.join(bad, ["run_id", "epoch"], "left_anti").filter(F.col("name").isin(*HEAD_SHAPES))
 
 
-def collect_heads(weights: DataFrame, limit: int = MAX_CHECKPOINTS_PER_PASS * 64) -> list[tuple]:
-    """Valid checkpoints as (run_id, epoch, W1, b1, W2, b2) numpy tuples.
+def collect_heads(weights: DataFrame) -> Iterator[tuple]:
+    """Valid checkpoints as (run_id, epoch, W1, b1, W2, b2) numpy tuples, in order.
 
-    The number of checkpoints is checked before anything is collected.
+    They are fetched as they are used, so the driver holds one group of them.
     """
-    v = valid_checkpoints(weights)
-    n = v.select("run_id", "epoch").distinct().count()
-    if n > limit:
-        raise ValueError(f"{n} checkpoints exceed the scoring limit of {limit}")
-    rows = v.select("run_id", "epoch", "name", "weights").collect()
-    acc: dict[tuple, dict] = {}
-    for r in rows:
-        acc.setdefault((r["run_id"], int(r["epoch"])), {})[r["name"]] = np.asarray(r["weights"], dtype=np.float64)
-    out = []
-    for (run_id, epoch), t in sorted(acc.items()):
-        out.append((run_id, epoch, t["W1"].reshape(64, 64), t["b1"], t["W2"].reshape(2, 64), t["b2"]))
-    return out
-
-
-SCORE_SCHEMA = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("epoch", IntegerType()),
-        StructField("vec_id", LongType()),
-        StructField("logit0", DoubleType()),
-        StructField("logit1", DoubleType()),
-        StructField("pred", IntegerType()),
-    ]
-)
+    tensors = F.map_from_entries(F.collect_list(F.struct("name", "weights"))).alias("t")
+    per_head = valid_checkpoints(weights).groupBy("run_id", "epoch").agg(tensors).orderBy("run_id", "epoch")
+    for r in per_head.toLocalIterator():
+        t = {name: np.asarray(w, dtype=np.float64) for name, w in r["t"].items()}
+        yield r["run_id"], r["epoch"], t["W1"].reshape(64, 64), t["b1"], t["W2"].reshape(2, 64), t["b2"]
 
 
 def _stack(heads):
@@ -123,54 +108,49 @@ def vectors_matrix(col: pa.Array, width: int = 64) -> tuple[np.ndarray, np.ndarr
     return x, ok
 
 
-def score_heads(vectors: DataFrame, heads: list[tuple], key_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
-    """One row per checkpoint and vector: two logits and the predicted class.
+def score_heads(vectors: DataFrame, heads: Iterable[tuple], keep: Sequence[str] = ("vec_id",),
+                vec_col: str = "embedding") -> DataFrame:
+    """One row per checkpoint and vector: the kept columns, two logits and the predicted class.
 
     A null or wrongly sized vector gives null logits and prediction; the
     first class wins a tie.
     """
     spark = vectors.sparkSession
+    rows = vectors.select(*keep, vec_col)
+    schema = StructType([StructField("run_id", StringType()), StructField("epoch", IntegerType()),
+                         *[rows.schema[c] for c in keep], StructField("logit0", DoubleType()),
+                         StructField("logit1", DoubleType()), StructField("pred", IntegerType())])
     parts = []
-    for i in range(0, max(len(heads), 1), MAX_CHECKPOINTS_PER_PASS):
-        group = heads[i : i + MAX_CHECKPOINTS_PER_PASS]
-        if not group:
-            break
-        shipped = spark.sparkContext.broadcast(
-            ([h[0] for h in group], [h[1] for h in group], _stack(group))
-        )
+    heads = iter(heads)
+    while group := list(islice(heads, MAX_CHECKPOINTS_PER_PASS)):
+        shipped = spark.sparkContext.broadcast(([h[0] for h in group], [h[1] for h in group], _stack(group)))
 
         def score(batches, shipped=shipped):
             run_ids, epochs, (w1, b1, w2, b2) = shipped.value
             k = len(run_ids)
-            for batch in batches:
-                keys = batch.column(0).to_numpy(zero_copy_only=False)
-                x, ok = vectors_matrix(batch.column(1))
-                h = np.maximum(np.einsum("nj,kij->kni", x, w1) + b1[:, None, :], 0.0)
-                z = np.einsum("kni,kci->knc", h, w2) + b2[:, None, :]
-                n = len(keys)
-                z0 = z[:, :, 0].reshape(-1)
-                z1 = z[:, :, 1].reshape(-1)
-                valid = np.tile(ok, k)
-                pred = np.where(z0 >= z1, 0, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(np.array(run_ids, dtype=object), n), type=pa.string()),
-                        pa.array(np.repeat(np.array(epochs, dtype=np.int32), n), type=pa.int32()),
-                        pa.array(np.tile(keys, k), type=pa.int64()),
-                        pa.array(z0, mask=~valid, type=pa.float64()),
-                        pa.array(z1, mask=~valid, type=pa.float64()),
-                        pa.array(pred.astype(np.int32), mask=~valid, type=pa.int32()),
-                    ],
-                    schema=pa.schema([(f.name, t) for f, t in zip(SCORE_SCHEMA.fields, [pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.int32()])]),
-                )
-
-        parts.append(vectors.select(F.col(key_col).cast("long"), F.col(vec_col)).mapInArrow(score, SCORE_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed("vec_id", key_col) if key_col != "vec_id" else out
+            step = max(1, MAX_HIDDEN_ROWS // k)
+            for whole in batches:
+                for batch in (whole.slice(i, step) for i in range(0, whole.num_rows, step)):
+                    n = batch.num_rows
+                    x, ok = vectors_matrix(batch.column(len(keep)))
+                    h = np.maximum(np.einsum("nj,kij->kni", x, w1) + b1[:, None, :], 0.0)
+                    z = np.einsum("kni,kci->knc", h, w2) + b2[:, None, :]
+                    z0, z1, valid = z[:, :, 0].reshape(-1), z[:, :, 1].reshape(-1), np.tile(ok, k)
+                    pred = np.where(z0 >= z1, 0, 1).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.repeat(np.array(run_ids, dtype=object), n), type=pa.string()),
+                            pa.array(np.repeat(np.array(epochs, dtype=np.int32), n)),
+                            *[pa.concat_arrays([batch.column(i)] * k) for i in range(len(keep))],
+                            pa.array(z0, mask=~valid),
+                            pa.array(z1, mask=~valid),
+                            pa.array(pred, mask=~valid),
+                        ],
+                        names=schema.names,
+                    )
+
+        parts.append(rows.mapInArrow(score, schema))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def row_loss(z0, z1, label):
@@ -180,35 +160,47 @@ def row_loss(z0, z1, label):
     return lse - F.when(label == 0, z0).otherwise(z1)
 
 
-def eval_batches(labelled: DataFrame, key_col: str, batch_size: int, bucket_width: int = 65536) -> DataFrame:
+def eval_batches(labelled: DataFrame, key_col: str, batch_size: int) -> DataFrame:
     """Batch number of each row: consecutive ``batch_size`` rows in key order."""
-    o = prefix_offsets(labelled, [F.col(key_col)], range_buckets(F.col(key_col), bucket_width), start="_rank", total="_n")
+    o = prefix_offsets(labelled, [F.col(key_col)], balanced_buckets(labelled, key_col), start="_rank", total="_n")
     return o.withColumn("batch", F.floor(F.col("_rank") / batch_size).cast("long")).drop("_rank", "_n")
 
 
-def evaluate_scores(scored: DataFrame, by=("run_id", "epoch")) -> DataFrame:
-    """Rows, accuracy, row-mean and batch-mean loss per checkpoint.
+def batch_scores(scored: DataFrame, by: Sequence[str] = ("run_id", "epoch")) -> DataFrame:
+    """Rows, mean loss and correct predictions of each checkpoint and batch.
 
     ``scored`` holds logit0, logit1, pred, label and batch per row.
     """
-    by = list(by)
     s = scored.withColumn("_loss", row_loss(F.col("logit0"), F.col("logit1"), F.col("label")))
-    per_batch = s.groupBy(*by, "batch").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_loss").alias("_ls"), F.count_if(F.col("pred") == F.col("label")).alias("_c")
+    return s.groupBy(*by, "batch").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("_loss").alias("loss"), F.count_if(F.col("pred") == F.col("label")).alias("correct")
     )
-    return per_batch.groupBy(*by).agg(
-        F.sum("_n").cast("long").alias("rows"),
-        (F.lit(100.0) * F.sum("_c") / F.sum("_n")).alias("accuracy"),
-        (F.sum("_ls") / F.sum("_n")).alias("loss_row_mean"),
-        F.avg(F.col("_ls") / F.col("_n")).alias("loss_batch_mean"),
+
+
+def evaluate_batches(batches: DataFrame, by: Sequence[str] = ("run_id", "epoch")) -> DataFrame:
+    """Rows, accuracy, row-mean and batch-mean loss per checkpoint."""
+    return batches.groupBy(*by).agg(
+        F.sum("n_rows").cast("long").alias("rows"),
+        (F.lit(100.0) * F.sum("correct") / F.sum("n_rows")).alias("accuracy"),
+        (F.sum(F.col("loss") * F.col("n_rows")) / F.sum("n_rows")).alias("loss_row_mean"),
+        F.avg("loss").alias("loss_batch_mean"),
     )
 
 
-def evaluate_heads(vectors: DataFrame, heads: list[tuple], key_col: str = "vec_id", vec_col: str = "embedding",
+def score_batches(vectors: DataFrame, heads: Iterable[tuple], key_col: str = "vec_id", vec_col: str = "embedding",
+                  label_col: str = "label", batch_size: int = 16) -> DataFrame:
+    """``batch_scores`` of every checkpoint over the labelled vectors.
+
+    A row gets its batch before it is scored, so that only sums of batches
+    are shuffled, however many checkpoints there are.
+    """
+    valid = vectors.filter(F.col(label_col).isNotNull() & F.col(vec_col).isNotNull() & (F.size(vec_col) == 64))
+    valid = valid.select(F.col(key_col), F.col(vec_col), F.col(label_col).alias("label"))
+    rows = valid.join(eval_batches(valid.select(key_col), key_col, batch_size), key_col)
+    return batch_scores(score_heads(rows, heads, ["label", "batch"], vec_col))
+
+
+def evaluate_heads(vectors: DataFrame, heads: Iterable[tuple], key_col: str = "vec_id", vec_col: str = "embedding",
                    label_col: str = "label", batch_size: int = 16) -> DataFrame:
     """One evaluation pass per checkpoint over labelled vectors."""
-    valid = vectors.filter(F.col(label_col).isNotNull() & F.col(vec_col).isNotNull() & (F.size(vec_col) == 64))
-    batched = eval_batches(valid.select(key_col, label_col), key_col, batch_size)
-    scores = score_heads(valid.select(key_col, vec_col), heads, key_col, vec_col)
-    j = scores.join(batched, key_col).withColumnRenamed(label_col, "label")
-    return evaluate_scores(j.filter(F.col("logit0").isNotNull()))
+    return evaluate_batches(score_batches(vectors, heads, key_col, vec_col, label_col, batch_size))

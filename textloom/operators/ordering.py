@@ -5,7 +5,7 @@ batches and packing all need "the total weight of every earlier row", so
 they use a two-level prefix sum instead:
 
 1. Each row gets bucket columns that are monotone in the sort order
-   (leading hex digits of a hash key, ``row_id div width``, a count and a
+   (leading hex digits of a hash key, quantile ranges of an id, a count and a
    token prefix ...). Buckets keep the order and spread the load.
 2. A window partitioned by bucket adds the running total inside it.
 3. The weight of every bucket is summed from those rows (an aggregate
@@ -115,6 +115,19 @@ def hash_buckets(hex_col: Column, digits: int = 3) -> list[Column]:
     return [F.substring(hex_col, 1, digits)]
 
 
-def range_buckets(num_col: Column, width: int = 65536) -> list[Column]:
-    """Fixed-width ranges of a numeric key."""
-    return [F.floor(num_col / F.lit(width)).cast("long")]
+def balanced_buckets(df: DataFrame, key: str, buckets: int = 256) -> list[Column]:
+    """Ranges of a numeric key that hold about equally many rows of ``df``.
+
+    The bounds are approximate quantiles, so outlying, clustered or sparse
+    keys do not fill one bucket. The range of a key is found by bisection.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(df.agg(F.percentile_approx(key, shares)).first()[0] or []))
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.col(key) <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return [search(0, len(bounds))]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import post_day, words
 from textloom.plans.prep import TWEET_COLS, tweets_split
-from textloom.session import output_dir, table
+from textloom.session import materialize, output_dir, table
 from textloom.sources import index_feed as feed_ops
+from textloom.sources.tables import read_store, replace_partitions
 
 
 def _scoped(df: DataFrame, *aggs) -> DataFrame:
@@ -56,19 +57,16 @@ def text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word occurrences (exact) and distinct words (HyperLogLog++) per classifier split.
+    """Word occurrences (exact) and distinct words (HyperLogLog) per classifier split.
 
     Words are counted inside the scan stage; only sketches are shuffled.
     """
     s = tweets_split(spark, data_dir).select("split", F.explode_outer(words(F.col("text"))).alias("w"))
-    g = s.rollup("split").agg(
-        F.count("w").alias("words"),
-        F.approx_count_distinct("w", 0.005).alias("distinct_words"),
-        F.grouping("split").alias("_g"),
-    )
-    return g.select(
-        F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"),
-        F.col("words").cast("long"), F.col("distinct_words").cast("long"),
+    g = s.groupBy("split").agg(F.count("w").alias("words"), F.hll_sketch_agg("w", F.lit(16)).alias("_sketch"))
+    scopes = g.select(F.explode(F.array("split", F.lit("all"))).alias("split"), "words", "_sketch")
+    return scopes.groupBy("split").agg(
+        F.sum("words").cast("long").alias("words"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("distinct_words"),
     )
 
 
@@ -93,21 +91,23 @@ def index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.daily_from_records(recs)
 
 
-def index_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_feed_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Daily mood table from the stored index responses, newest fetch winning.
 
-    The daily rows are upserted into a table keyed by day (kept under the
-    shared folder); skipped fetches and dropped records are counted and
-    stored next to it.
+    The daily rows are upserted into the table kept in the folder ``store``,
+    one row per day; skipped fetches and dropped records are counted next to
+    it.
     """
     feed = table(spark, data_dir, "index_feed")
     recs = feed_ops.parse_records(feed)
     daily = feed_ops.daily_from_records(recs)
-    base = output_dir(spark, "index_daily")
-    merged = feed_ops.upsert_daily(None, daily)
-    merged.write.mode("overwrite").parquet(f"{base}/v1")
+    base = store or output_dir(spark, "index_daily")
+    days = f"{base}/days"
+    merged = feed_ops.upsert_daily(read_store(spark, days, feed_ops.DAILY_SCHEMA), daily)
+    merged = materialize(merged.withColumn("year", F.year("day")), "index_daily_merged")
+    replace_partitions(merged, days, "year")
     feed_ops.load_counts(feed, recs).write.mode("append").parquet(f"{base}/_load_counts")
-    return spark.read.parquet(f"{base}/v1").select(*feed_ops.DAILY_COLS)
+    return read_store(spark, days, feed_ops.DAILY_SCHEMA)
 
 
 def daily_sentiment(tweets: DataFrame) -> DataFrame:

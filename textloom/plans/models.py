@@ -8,16 +8,20 @@ from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType, Str
 
 from textloom.functions.text import binarize_label
 from textloom.operators import count_model, fitting, head, runlog
+from textloom.operators.encoders import Encoder, encode_first_token, hashed_attention
+from textloom.operators.encoding import encode_fixed_length
 from textloom.operators.features import add_hashed_features
 from textloom.operators.features import hashed_features as bag_features
 from textloom.operators.splits import exact_split
 from textloom.plans import prep
-from textloom.session import output_dir, table
+from textloom.session import materialize, output_dir, table
+from textloom.sources.tables import read_store, replace_partitions
 
 SMOOTHING = (0.01, 0.1, 1.0)
 GRID_RATES = (1e-4, 1e-3, 1e-2)
 GRID_OPTIMIZERS = ("Adam", "AdamW")
 HEAD_RATE = 1e-2
+BATCH_COLS = ["epoch", "split", "batch", "ts", "n_rows", "loss", "correct"]
 WEIGHTS_SCHEMA = StructType(
     [
         StructField("run_id", StringType()),
@@ -47,6 +51,12 @@ def evaluate_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return head.evaluate_heads(emb, heads).select("run_id", "epoch", "rows", "accuracy", "loss_row_mean", "loss_batch_mean")
 
 
+def encoder_features(spark: SparkSession, data_dir: str, encoder: Encoder = hashed_attention) -> DataFrame:
+    """First hidden vector of ``encoder`` over every tokenized row, cut or padded to 256 ids."""
+    rows = encode_fixed_length(table(spark, data_dir, "token_rows"), "input_ids", prep.MAX_LEN)
+    return encode_first_token(rows, encoder, "row_id")
+
+
 def checkpoint_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkpoints with missing, extra, misshapen or non-finite tensors."""
     return head.checkpoint_problems(table(spark, data_dir, "head_weights"))
@@ -59,7 +69,8 @@ def best_checkpoints(weights: DataFrame, metrics: DataFrame, runs: DataFrame) ->
     val = metrics.filter(F.col("split") == "val").select("run_id", "epoch", F.col("loss").alias("val_loss"))
     best = best.join(val, ["run_id", "epoch"], "left")
     w = weights.dropDuplicates(["run_id", "epoch", "name"])
-    bad = head.checkpoint_problems(w).select("run_id", "epoch", "problems")
+    unusable = F.filter("problems", lambda p: p.startswith("missing ") | p.startswith("length "))
+    bad = head.checkpoint_problems(w).select("run_id", "epoch", unusable.alias("problems")).filter(F.size("problems") > 0)
     chosen = best.join(bad, ["run_id", "epoch"], "left")
     report = chosen.filter(F.col("problems").isNotNull()).select("run_id", "epoch", "problems")
     missing = chosen.join(w.select("run_id", "epoch").distinct(), ["run_id", "epoch"], "left_anti").select(
@@ -72,35 +83,29 @@ def best_checkpoints(weights: DataFrame, metrics: DataFrame, runs: DataFrame) ->
     return rows, report.unionByName(missing)
 
 
-def checkpoint_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best-epoch head weights per classifier run, stored by run and loaded back.
+CHECKPOINT_SCHEMA = (
+    "run_id string, epoch int, name string, shape array<int>, weights array<float>, val_accuracy double, val_loss double"
+)
+
+
+def checkpoint_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Best-epoch head weights per classifier run, kept in the folder ``store`` and loaded back.
 
-    The store is partitioned by run_id and written with dynamic partition
-    overwrite, so a run's new best replaces only that run's earlier one.
+    A run's new best replaces only that run's earlier one. Runs whose best
+    checkpoint is missing or malformed are reported next to the table.
     """
     metrics = runlog.epoch_metrics(table(spark, data_dir, "batch_log"))
     rows, report = best_checkpoints(table(spark, data_dir, "head_weights"), metrics, table(spark, data_dir, "run_params"))
-    path = output_dir(spark, "checkpoints")
-    write_checkpoints(rows, f"{path}/store")
-    report.write.mode("append").parquet(f"{path}/problems")
-    return load_checkpoints(spark, f"{path}/store")
-
-
-def write_checkpoints(rows: DataFrame, path: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    base = store or output_dir(spark, "checkpoints")
+    replace_partitions(rows, f"{base}/heads", "run_id")
+    replace_partitions(report, f"{base}/problems", "run_id")
+    return load_checkpoints(spark, f"{base}/heads")
 
 
 def load_checkpoints(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
     """Stored checkpoint rows, optionally of one run (a partition read)."""
-    df = spark.read.option("basePath", path).parquet(path)
-    if run_id is not None:
-        df = df.filter(F.col("run_id") == run_id)
-    return df.select("run_id", "epoch", "name", "shape", "weights", "val_accuracy", "val_loss")
+    df = read_store(spark, path, CHECKPOINT_SCHEMA)
+    return df if run_id is None else df.filter(F.col("run_id") == run_id)
 
 
 def train_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +118,8 @@ def count_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_lm_loss_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    chunks = prep.packed_chunks(spark, data_dir)
-    counts = count_model.fit_counts(chunks.filter(F.col("split") == "train"))
+    chunks = materialize(prep.packed_chunks(spark, data_dir), "chunks")
+    counts = materialize(count_model.fit_counts(chunks.filter(F.col("split") == "train")), "token_counts")
     ev = prep.mask_tokens(chunks.filter(F.col("split").isin("val", "test")), prep.MASK_SEED, 0, prep.VOCAB_SIZE, prep.MASK_ID)
     positions = count_model.masked_positions(ev)
     return count_model.score_positions(positions, counts, SMOOTHING, prep.VOCAB_SIZE)
@@ -136,24 +141,42 @@ def embedding_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_and_report(spark: SparkSession, data: DataFrame, configs, key_col: str, vec_col: str, run_prefix: str,
-                   batches_per_epoch: int = 4, epochs: int = prep.EPOCHS, dropout: float = 0.3):
+                   batches_per_epoch: int = 4, epochs: int = prep.EPOCHS, dropout: float = 0.3, resume=None):
     """Fit the configurations on train rows and evaluate every epoch on val.
 
-    Returns (fit results, head tuples, val metrics per run and epoch, the
-    persisted data). The test split is not touched here.
+    Returns (fit results, head tuples, scores of the val batches per run and
+    epoch, the written data). The test split is not touched here.
     """
-    data = data.persist()
+    data = materialize(data.select(key_col, "split", "label", vec_col), "head_data")
     train = data.filter(F.col("split") == "train")
-    results = fitting.fit_heads(train, configs, key_col, vec_col, "label", epochs=epochs,
-                                batches_per_epoch=batches_per_epoch, dropout=dropout, seed=prep.SHUFFLE_SEED)
+    results = fitting.fit_heads(train, configs, key_col, vec_col, "label", epochs=epochs, batches_per_epoch=batches_per_epoch,
+                                dropout=dropout, seed=prep.SHUFFLE_SEED, resume=resume)
     heads = []
     for i, r in enumerate(results):
         heads += fitting.as_heads(f"{run_prefix}{i}", r)
-    val = head.evaluate_heads(data.filter(F.col("split") == "val"), heads, key_col, vec_col)
-    return results, heads, val, data
+    val = head.score_batches(data.filter(F.col("split") == "val"), heads, key_col, vec_col)
+    return results, heads, materialize(val, "val_batches"), data
+
+
+def write_batch_log(spark: SparkSession, path: str, run_id: str, result: fitting.FitResult, attempt: int = 1,
+                    **passes: DataFrame) -> DataFrame:
+    """Write a fit's batches in the form of a batch log: those of the fit and of the named evaluation passes.
 
+    A test pass follows training and has no epoch.
+    """
+    train = spark.createDataFrame(result.batches, "epoch int, batch long, ts timestamp_ntz, n_rows int, loss double, correct int")
+    log = train.withColumn("split", F.lit("train"))
+    for split, batches in passes.items():
+        epoch = F.lit(None).cast("int") if split == "test" else F.col("epoch")
+        log = log.unionByName(batches.select(
+            epoch.alias("epoch"), "batch", F.localtimestamp().alias("ts"), F.col("n_rows").cast("int"), "loss",
+            F.col("correct").cast("int"), F.lit(split).alias("split"),
+        ))
+    log.select(F.lit(run_id).alias("run_id"), F.lit(attempt).alias("attempt"), *BATCH_COLS).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
-def best_val_epochs(val_rows, run_ids, epochs: int) -> dict:
+
+def best_val_epochs(val_rows, run_ids, epochs: int) -> tuple[dict, dict]:
     """Earliest epoch with the highest usable val accuracy, per run (or None)."""
     by_run: dict = {}
     for r in val_rows:
@@ -166,36 +189,63 @@ def best_val_epochs(val_rows, run_ids, epochs: int) -> dict:
     return best, by_run
 
 
-def test_once(data: DataFrame, heads, best: dict, key_col: str, vec_col: str) -> dict:
-    """Test metrics of each run's chosen epoch, in one pass over the test split."""
+def test_once(data: DataFrame, heads, best: dict, key_col: str, vec_col: str) -> DataFrame:
+    """Scores of the test batches under each run's chosen epoch, in one pass over the test split."""
     chosen = [h for h in heads if best.get(h[0]) is not None and h[1] == best[h[0]]]
-    if not chosen:
-        return {}
-    rows = head.evaluate_heads(data.filter(F.col("split") == "test"), chosen, key_col, vec_col).collect()
-    return {r["run_id"]: r for r in rows}
+    return materialize(head.score_batches(data.filter(F.col("split") == "test"), chosen, key_col, vec_col), "test_batches")
+
+
+def epoch_log(result: fitting.FitResult, val: DataFrame) -> DataFrame:
+    """Train and val loss and accuracy of each fitted epoch of one run."""
+    train = [(e, result.train_loss[e], result.train_accuracy[e]) for e in result.train_loss]
+    val = head.evaluate_batches(val).select("epoch", F.col("loss_row_mean").alias("val_loss"), F.col("accuracy").alias("val_accuracy"))
+    train = val.sparkSession.createDataFrame(train, "epoch int, train_loss double, train_accuracy double")
+    return train.join(val, "epoch", "left").select("epoch", "train_loss", "train_accuracy", "val_loss", "val_accuracy")
 
 
 def fit_classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 64-64-2 head with Adam for five epochs on the embeddings.
 
-    Each epoch's weights are stored as tensor rows, and the per-epoch
-    metrics are written as the run's epoch log.
+    Each epoch's weights are stored as tensor rows, and the metrics are
+    written as the run's batch log and epoch log.
     """
     data = embedding_splits(spark, data_dir)
-    results, heads, val, cached = fit_and_report(
-        spark, data, [fitting.HeadConfig(HEAD_RATE, "Adam")], "vec_id", "embedding", "head_fit_"
-    )
-    r = results[0]
-    train_rows = [(e, r.train_loss[e], r.train_accuracy[e]) for e in range(len(r.train_loss))]
-    train_df = spark.createDataFrame(train_rows, "epoch int, train_loss double, train_accuracy double")
-    out = train_df.join(
-        val.select("epoch", F.col("loss_row_mean").alias("val_loss"), F.col("accuracy").alias("val_accuracy")), "epoch", "left"
-    ).select("epoch", "train_loss", "train_accuracy", "val_loss", "val_accuracy")
+    (r,), _, val, _ = fit_and_report(spark, data, [fitting.HeadConfig(HEAD_RATE)], "vec_id", "embedding", "head_fit_")
     base = output_dir(spark, "head_fit")
-    spark.createDataFrame(fitting.weights_rows("head_fit_0", r), WEIGHTS_SCHEMA).write.mode("overwrite").parquet(f"{base}/weights")
-    out.withColumn("run_id", F.lit("head_fit_0")).write.mode("overwrite").parquet(f"{base}/epoch_log")
-    cached.unpersist()
-    return spark.read.parquet(f"{base}/epoch_log").select("epoch", "train_loss", "train_accuracy", "val_loss", "val_accuracy")
+    spark.createDataFrame(fitting.weights_rows("head_fit_0", r), WEIGHTS_SCHEMA).write.parquet(f"{base}/weights")
+    write_batch_log(spark, f"{base}/batch_log", "head_fit_0", r, val=val)
+    epoch_log(r, val).write.parquet(f"{base}/epoch_log")
+    return spark.read.parquet(f"{base}/epoch_log")
+
+
+def run_attempt(spark: SparkSession, data: DataFrame, store: str, run_id: str, epochs: int, attempt: int = 1) -> DataFrame:
+    """Fit a head up to ``epochs`` and store its log and state in the folder ``store``.
+
+    A later attempt goes on from the run's stored state alone. Returns the
+    epoch log of this attempt.
+    """
+    states = f"{store}/states"
+    resume = [fitting.load_state(spark.read.parquet(states), run_id)] if attempt > 1 else None
+    (r,), _, val, _ = fit_and_report(spark, data, [fitting.HeadConfig(HEAD_RATE)], "vec_id", "embedding", run_id,
+                                     epochs=epochs, resume=resume)
+    log = epoch_log(r, val).withColumn("attempt", F.lit(attempt))
+    log.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{store}/epoch_log")
+    rows = [row for state in r.states.values() for row in fitting.state_rows(run_id, state)]
+    spark.createDataFrame(rows, fitting.STATE_SCHEMA).write.mode("append").parquet(states)
+    return spark.read.parquet(f"{store}/epoch_log").filter(F.col("run_id") == run_id)
+
+
+def restart_head_fit(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
+    """Stop a fit after some epochs, restart it from its stored state, and set an unbroken fit beside it."""
+    data = materialize(embedding_splits(spark, data_dir), "embedding_split")
+    store = output_dir(spark, "restarted_fit")
+    whole = run_attempt(spark, data, store, "unbroken", prep.EPOCHS)
+    run_attempt(spark, data, store, "stopped", stop_after)
+    log = run_attempt(spark, data, store, "stopped", prep.EPOCHS, attempt=2)
+    whole = whole.select("epoch", F.col("val_loss").alias("unbroken_val_loss"), F.col("val_accuracy").alias("unbroken_val_accuracy"))
+    return log.join(whole, "epoch").select(
+        "epoch", "attempt", "train_loss", "val_loss", "val_accuracy", "unbroken_val_loss", "unbroken_val_accuracy"
+    )
 
 
 def head_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,11 +256,10 @@ def head_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = embedding_splits(spark, data_dir)
     grid = [fitting.HeadConfig(lr, opt) for lr in GRID_RATES for opt in GRID_OPTIMIZERS]
-    results, heads, val, cached = fit_and_report(spark, data, grid, "vec_id", "embedding", "grid_")
+    _, heads, val, data = fit_and_report(spark, data, grid, "vec_id", "embedding", "grid_")
     run_ids = [f"grid_{i}" for i in range(len(grid))]
-    best, by_run = best_val_epochs(val.collect(), run_ids, prep.EPOCHS)
-    tests = test_once(cached, heads, best, "vec_id", "embedding")
-    cached.unpersist()
+    best, by_run = best_val_epochs(head.evaluate_batches(val).collect(), run_ids, prep.EPOCHS)
+    tests = {r["run_id"]: r for r in head.evaluate_batches(test_once(data, heads, best, "vec_id", "embedding")).collect()}
     rows = []
     for rid, c in zip(run_ids, grid):
         e = best[rid]
@@ -231,27 +280,27 @@ def tweet_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_hashed_features(ex, ["key", "split", "label"])
 
 
-def classifier_run(spark: SparkSession, data: DataFrame, run_id: str, config, job: str,
+def classifier_run(spark: SparkSession, data: DataFrame, run_id: str, config, base: str,
                    epochs: int = prep.EPOCHS, dropout: float = 0.3, batches_per_epoch: int = 8) -> DataFrame:
     """Fit one head on (key, split, label, features) rows, choose on val, test once, store.
 
     Returns one row per epoch with train and val loss, val accuracy,
     is_best and, on the best row only, the test loss and accuracy. The
-    best epoch's weights are stored with its val accuracy and loss.
+    batch log, the epoch log and the best epoch's weights with their val
+    accuracy and loss are stored in the folder ``base``.
     """
-    results, heads, val, cached = fit_and_report(
+    (r,), heads, val, data = fit_and_report(
         spark, data, [config], "key", "features", f"{run_id}#", batches_per_epoch=batches_per_epoch,
         epochs=epochs, dropout=dropout,
     )
     rid = f"{run_id}#0"
-    r = results[0]
-    best, by_run = best_val_epochs(val.collect(), [rid], epochs)
-    best_e = best[rid]
-    test_row = test_once(cached, heads, best, "key", "features").get(rid)
-    cached.unpersist()
-    vals = by_run.get(rid, {})
+    best, by_run = best_val_epochs(head.evaluate_batches(val).collect(), [rid], epochs)
+    best_e, vals = best[rid], by_run.get(rid, {})
+    test = test_once(data, heads, best, "key", "features")
+    test_row = head.evaluate_batches(test).first()
+    write_batch_log(spark, f"{base}/batch_log", run_id, r, val=val, test=test)
     rows = []
-    for e in range(len(r.train_loss)):
+    for e in r.train_loss:
         v = vals.get(e)
         is_best = e == best_e
         rows.append((
@@ -259,13 +308,10 @@ def classifier_run(spark: SparkSession, data: DataFrame, run_id: str, config, jo
             test_row["loss_row_mean"] if is_best and test_row else None,
             test_row["accuracy"] if is_best and test_row else None,
         ))
-    base = output_dir(spark, job)
     if best_e is not None:
-        stored = [row for row in fitting.weights_rows(run_id, r) if row[1] == best_e]
-        w = spark.createDataFrame(stored, WEIGHTS_SCHEMA)
         v = vals[best_e]
-        w = w.withColumn("val_accuracy", F.lit(v["accuracy"])).withColumn("val_loss", F.lit(v["loss_row_mean"]))
-        write_checkpoints(w, f"{base}/checkpoints")
+        stored = [(*row, v["accuracy"], v["loss_row_mean"]) for row in fitting.weights_rows(run_id, r) if row[1] == best_e]
+        replace_partitions(spark.createDataFrame(stored, CHECKPOINT_SCHEMA), f"{base}/checkpoints", "run_id")
     log = spark.createDataFrame(
         rows, "epoch int, train_loss double, val_loss double, val_accuracy double, is_best boolean, test_loss double, test_accuracy double"
     )
@@ -280,4 +326,4 @@ def fit_tweet_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     and its head weights are stored with their val accuracy and loss.
     """
     data = tweet_feature_table(spark, data_dir)
-    return classifier_run(spark, data, "tweet_clf", fitting.HeadConfig(HEAD_RATE, "Adam"), "tweet_classifier")
+    return classifier_run(spark, data, "tweet_clf", fitting.HeadConfig(HEAD_RATE), output_dir(spark, "tweet_classifier"))

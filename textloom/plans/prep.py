@@ -16,6 +16,7 @@ from textloom.operators.encoding import fixed_length_waste as waste_by_split
 from textloom.operators.joins import join_checked
 from textloom.operators.masking import mask_summary as tally_masks
 from textloom.operators.masking import mask_tokens
+from textloom.operators.packing import chunk_provenance as chunk_rows
 from textloom.operators.packing import pack_sequences, pack_summary as summarize_packing
 from textloom.operators.splits import batch_plan as plan_batches
 from textloom.operators.splits import epoch_order, exact_split
@@ -221,6 +222,11 @@ def pack_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("split", "chunk_id", "input_ids", "attention_mask", F.col("input_ids").alias("labels"))
 
 
+def chunk_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and offsets that the tokens of each packed chunk came from."""
+    return chunk_rows(table(spark, data_dir, "token_rows"), chunk_size=CHUNK_SIZE)
+
+
 def pack_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tokens, kept chunks and dropped remainder per split."""
     return summarize_packing(table(spark, data_dir, "token_rows"), "input_ids", CHUNK_SIZE, "split")

@@ -182,6 +182,15 @@ chunks AS (
 
 PACK_CHUNKS = f"WITH {_TOKEN_STREAM} SELECT split, chunk_id, input_ids, attention_mask, input_ids AS labels FROM chunks"
 
+# Every token with its position in the row and in its split's stream, regrouped by chunk and row.
+CHUNK_PROVENANCE = """
+WITH t AS (SELECT split, row_id, generate_subscripts(input_ids, 1) - 1 AS i FROM token_rows),
+s AS (SELECT *, row_number() OVER (PARTITION BY split ORDER BY row_id, i) - 1 AS p, count(*) OVER (PARTITION BY split) AS n FROM t)
+SELECT split, (p // 128)::BIGINT AS chunk_id, row_id, min(p % 128)::INT AS chunk_start, min(i)::INT AS row_start,
+       count(*)::INT AS length
+FROM s WHERE p // 128 < n // 128 GROUP BY split, p // 128, row_id
+"""
+
 PACK_SUMMARY = """
 SELECT split, count(*)::BIGINT AS rows, count_if(input_ids IS NULL)::BIGINT AS null_rows,
        coalesce(sum(len(input_ids)), 0)::BIGINT AS tokens,

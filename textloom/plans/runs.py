@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.operators import runlog
-from textloom.session import output_dir, table
+from textloom.session import materialize, output_dir, table
 from textloom.sources.tables import log_run, log_scalars
 
 
@@ -72,35 +72,42 @@ def run_summary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.run_summary(_runs(spark, data_dir), _log(spark, data_dir))
 
 
-def run_summary_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run registry: hyperparameters, host and test metrics, appended to a table."""
-    rows = run_summary_frame(spark, data_dir)
-    path = output_dir(spark, "run_registry")
-    log_run(rows, path)
-    return spark.read.parquet(path)
+def run_summary_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Run registry: hyperparameters, host and test metrics, kept in the table ``store``.
 
+    A run's row replaces its earlier one; rows of other runs stay.
+    """
+    return log_run(run_summary_frame(spark, data_dir), store or output_dir(spark, "run_registry"))
+
+
+def run_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Epoch metrics and run summaries, written once: a few rows per run for all reports."""
+    metrics = materialize(epoch_metrics(spark, data_dir), "epoch_metrics")
+    return metrics, materialize(run_summary_frame(spark, data_dir), "run_summary")
 
-def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def classifier_report(spark: SparkSession, data_dir: str, results: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Best epoch, its val loss, and the test pass per classifier run."""
     runs = _runs(spark, data_dir).filter(F.col("stage") == "clf").select("run_id")
-    metrics = epoch_metrics(spark, data_dir)
+    metrics, summary = results or run_results(spark, data_dir)
     best = runlog.best_epoch(metrics, _runs(spark, data_dir)).select(
         "run_id", "best_epoch", F.col("value").alias("best_val_accuracy")
     )
     val = metrics.filter(F.col("split") == "val").select(
         "run_id", F.col("epoch").alias("best_epoch"), F.col("loss").alias("val_loss_at_best")
     )
-    summary = run_summary_frame(spark, data_dir).select("run_id", "test_loss", "test_accuracy")
-    j = runs.join(best, "run_id", "left").join(val, ["run_id", "best_epoch"], "left").join(summary, "run_id", "left")
+    tests = summary.select("run_id", "test_loss", "test_accuracy")
+    j = runs.join(best, "run_id", "left").join(val, ["run_id", "best_epoch"], "left").join(tests, "run_id", "left")
     return j.select("run_id", "best_epoch", "best_val_accuracy", "val_loss_at_best", "test_loss", "test_accuracy")
 
 
-def mlm_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mlm_report(spark: SparkSession, data_dir: str, results: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Best epoch, val and test loss and perplexity per masked-LM run."""
     runs = _runs(spark, data_dir).filter(F.col("stage") == "mlm").select("run_id")
-    best = best_epoch(spark, data_dir).select("run_id", "best_epoch", F.col("value").alias("best_val_loss"))
-    summary = run_summary_frame(spark, data_dir).select("run_id", "test_loss")
-    j = runs.join(best, "run_id", "left").join(summary, "run_id", "left")
+    metrics, summary = results or run_results(spark, data_dir)
+    best = runlog.best_epoch(metrics, _runs(spark, data_dir))
+    best = best.select("run_id", "best_epoch", F.col("value").alias("best_val_loss"))
+    j = runs.join(best, "run_id", "left").join(summary.select("run_id", "test_loss"), "run_id", "left")
     return j.select(
         "run_id", "best_epoch", "best_val_loss", F.exp("best_val_loss").alias("best_val_perplexity"),
         "test_loss", F.exp("test_loss").alias("test_perplexity"),
@@ -112,8 +119,9 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ranking window is over runs, not over data rows.
     """
-    m = mlm_report(spark, data_dir).select("run_id", F.lit("mlm").alias("stage"), F.col("test_loss").alias("test_metric"))
-    c = classifier_report(spark, data_dir).select(
+    results = run_results(spark, data_dir)
+    m = mlm_report(spark, data_dir, results).select("run_id", F.lit("mlm").alias("stage"), F.col("test_loss").alias("test_metric"))
+    c = classifier_report(spark, data_dir, results).select(
         "run_id", F.lit("clf").alias("stage"), F.col("test_accuracy").alias("test_metric")
     )
     both = m.unionByName(c).filter(F.col("test_metric").isNotNull())
@@ -143,11 +151,12 @@ def stage_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _runs(spark, data_dir)
     clf = runs.filter(F.col("stage") == "clf").select(F.col("run_id").alias("clf_run"), "parent_run")
     mlm_ids = runs.filter(F.col("stage") == "mlm").select(F.col("run_id").alias("parent_run"), F.lit(True).alias("_f"))
-    mr = mlm_report(spark, data_dir).select(
+    results = run_results(spark, data_dir)
+    mr = mlm_report(spark, data_dir, results).select(
         F.col("run_id").alias("parent_run"), F.col("best_val_loss").alias("parent_best_val_loss"),
         F.col("test_loss").alias("parent_test_loss"),
     )
-    cr = classifier_report(spark, data_dir).select(F.col("run_id").alias("clf_run"), "best_val_accuracy", "test_accuracy")
+    cr = classifier_report(spark, data_dir, results).select(F.col("run_id").alias("clf_run"), "best_val_accuracy", "test_accuracy")
     j = clf.join(mlm_ids, "parent_run", "left").join(mr, "parent_run", "left").join(cr, "clf_run", "left")
     found = F.coalesce(F.col("_f"), F.lit(False))
     return j.select(
@@ -184,9 +193,11 @@ def metric_series(log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scalar series of every run appended to a metrics table by model and run."""
+def run_metrics_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Scalar series of every run, kept in the table ``store`` by model and run.
+
+    A run's series replace its earlier ones; series of other runs stay.
+    """
     series = metric_series(_log(spark, data_dir), _runs(spark, data_dir))
-    path = output_dir(spark, "run_metrics")
-    log_scalars(series, path)
-    return spark.read.parquet(path).select("run_id", "model", "tag", "epoch", "step", "value")
+    out = log_scalars(series, store or output_dir(spark, "run_metrics"))
+    return out.select("run_id", "model", "tag", "epoch", "step", "value")

@@ -8,6 +8,7 @@ read from the session, never invented here.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ def output_dir(spark: SparkSession, job: str) -> str:
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
+def materialize(df: DataFrame, job: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage (a lost executor recomputes nothing upstream),
@@ -47,7 +48,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     before = spark.conf.get(CLEAN_SHUFFLES, None)
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         if before is None:
             spark.conf.unset(CLEAN_SHUFFLES)

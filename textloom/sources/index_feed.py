@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 PAYLOAD_SCHEMA = "name string, data array<struct<day string, score string, band string>>, meta struct<err string>"
 DAILY_COLS = ["day", "score", "band", "fetch_id", "fetched_at"]
+DAILY_SCHEMA = "day date, score int, band string, fetch_id bigint, fetched_at timestamp_ntz"
 
 
 def parse_records(feed: DataFrame) -> DataFrame:
