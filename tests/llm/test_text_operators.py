@@ -135,7 +135,8 @@ def test_toxicity_on_held_out_texts(spark, documents):
             for _ in range(4):
                 words[rng.randrange(80)] = rng.choice(["grubface", "zogbrain", "vexhead"]) + rng.choice(["", "s", "!"])
         made.append((k, " ".join(words), int(k % 4 == 0)))
-    model = toxicity.fit_toxicity(spark.createDataFrame(made[:400], "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(made[:400], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(known, known)
     scored = toxicity.score_toxicity(documents([(i, t) for i, t, _ in made[400:]]), model, keep=["doc_id"]).select("row.doc_id", "score").collect()
     right = sum((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scored)
     assert right >= 95
@@ -145,4 +146,5 @@ def test_toxicity_on_held_out_texts(spark, documents):
 
 def test_toxicity_needs_both_classes(spark):
     with pytest.raises(ValueError):
-        toxicity.fit_toxicity(spark.createDataFrame([("a", 0)], "text string, toxic int"))
+        known = spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, toxic int")
+        toxicity.fit_toxicity(known, known)

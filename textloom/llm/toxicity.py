@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.llm.batches import annotate, utf8
-from textloom.session import table
+from textloom.session import materialize, table
 
 # Bounds of the training sample: documents of each class, and bytes of one text.
 FIT_DOCS = 1500
@@ -149,23 +149,31 @@ def calibrate(features: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) ->
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", fit_docs: int = FIT_DOCS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, on: str = "doc_id", text: str = "text", label: str = "toxic",
+                 fit_docs: int = FIT_DOCS) -> ToxicityModel:
     """Fit a model on at most ``fit_docs`` documents of each class, chosen by a hash of their text.
 
-    Rows without a text or a label, and texts above ``FIT_BYTES``, are not
-    trained on. The share of toxic rows among all labelled ones sets the
-    intercept. A class without rows is an error.
+    ``labels`` gives the label of documents by the column ``on``. Only
+    hashes of texts are joined and sorted; then the chosen texts are
+    fetched. Rows without a text or a label, and texts above ``FIT_BYTES``,
+    are not trained on. The share of toxic rows among all labelled ones sets
+    the intercept. A class without rows is an error.
     """
-    rows = labelled.select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label")).filter("text is not null and label in (0, 1)")
+    content = F.col(text).cast("binary")
+    digest = F.xxhash64(content).alias("digest")
+    hashed = docs.filter(F.col(text).isNotNull()).select(F.col(on).alias("id"), digest, F.octet_length(content).alias("bytes"))
+    known = labels.select(F.col(on).alias("id"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
+    rows = materialize(hashed.join(known, "id").drop("id"), "toxicity_labels")
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         raise ValueError("both toxic and ordinary labelled documents are needed")
-    sample = rows.filter(F.octet_length("text") <= FIT_BYTES).withColumn("key", F.xxhash64("text"))
-    halves: list[list[list[bytes]]] = [[[], []], [[], []]]
-    for kind in (0, 1):
-        chosen = sample.filter(F.col("label") == kind).orderBy("key", "text").limit(fit_docs).collect()
-        for i, r in enumerate(chosen):
-            halves[i % 2][kind].append(bytes(r.text))
+    sample = rows.filter(F.col("bytes") <= FIT_BYTES)
+    chosen = [[r.digest for r in sample.filter(F.col("label") == kind).select("digest").orderBy("digest").limit(fit_docs).collect()]
+              for kind in (0, 1)]
+    wanted = docs.sparkSession.createDataFrame([(d,) for d in sorted({*chosen[0], *chosen[1]})], "digest long")
+    found = docs.select(digest, content.alias("content")).join(F.broadcast(wanted), "digest")
+    texts = {r.digest: bytes(r.content) for r in found.groupBy("digest").agg(F.first("content").alias("content")).collect()}
+    halves = [[[texts[d] for d in chosen[kind][half::2]] for kind in (0, 1)] for half in (0, 1)]
     toxic, ordinary = train_dictionaries(halves[0][1], halves[0][0])
     distances = Distances(toxic, ordinary)
     features = np.array([distances.features(t) for kind in (0, 1) for t in halves[1][kind]] or [distances.features(b"")])
@@ -203,7 +211,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model, keep=["doc_id"]).select(
         "row.doc_id",
         F.coalesce(F.crc32(F.col("row.doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False)).alias("held_out"),
