@@ -33,6 +33,17 @@ def test_repeated_passages_are_cut_once(documents):
     assert substring_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_documents_without_an_id_of_their_own(documents):
+    rng = random.Random(10)
+    unnamed, same = prose(rng, 90), prose(rng, 90)
+    rows = [(None, f"{prose(rng, 40)} {unnamed}") for _ in range(3)] + [(5, f"{prose(rng, 40)} {same}") for _ in range(2)]
+    found = substring_dedup.repeated_passages(documents(rows)).collect()
+    none = substring_dedup.NO_ID
+    assert sorted((r.doc, r.kept_in) for r in found) == [(5, 5), (none, none), (none, none)]
+    left = [r.text for r in substring_dedup.without_repeats(documents(rows)).collect()]
+    assert len(left) == 5 and [sum(p[200:300] in t for t in left) for p in (unnamed, same)] == [1, 1]
+
+
 def test_chunks_survive_an_insertion():
     text = prose(random.Random(7), 400).encode()
     _, _, before = substring_dedup.chunks(text)

@@ -95,19 +95,28 @@ def document_key(docs: DataFrame, id_col: str = "doc_id") -> list[Column]:
     return [F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(F.struct("*")).alias("content")]
 
 
+def document_order() -> Column:
+    """``doc`` and ``content`` as one number that sorts like the pair.
+
+    Hash aggregates take its minimum in place, while that of a struct has every row sorted.
+    """
+    return F.col("doc").cast("decimal(20,0)") * F.lit(1 << 62).cast("decimal(19,0)") + F.shiftrightunsigned("content", 2)
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", id_col: str = "doc_id", min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
     """Passages that an earlier document holds already.
 
     Returns ``doc``, ``content`` (the document's key), ``start`` and
     ``stop`` (UTF-8 byte offsets), ``words`` and ``kept_in``, the id of a
     document that keeps the passage: the smallest that has it. Repeats
-    within one document are left alone; rows with the same id, or without
-    one, count as one document here. Null and blank texts have no passages.
+    within one document are left alone. Different rows are different
+    documents, also with the same id or without one; a row repeated whole is
+    one document. Null and blank texts have no passages.
     """
-    found = document_chunks(docs, document_key(docs, id_col), text)
-    holders = found.groupBy("digest").agg(F.min("doc").alias("kept_in"), F.max("doc").alias("last"))
-    known = materialize(holders.filter("kept_in < last").select("digest", "kept_in"), "repeated_chunks")
-    repeats = found.join(known, "digest").filter("doc > kept_in").select("doc", "content", "at", "start", "stop", "words", "kept_in")
+    found = document_chunks(docs, document_key(docs, id_col), text).withColumn("place", document_order())
+    holders = found.groupBy("digest").agg(F.min("doc").alias("kept_in"), F.min("place").alias("first"), F.max("place").alias("last"))
+    known = materialize(holders.filter("first < last").select("digest", "kept_in", "first"), "repeated_chunks")
+    repeats = found.join(known, "digest").filter("place > first").select("doc", "content", "at", "start", "stop", "words", "kept_in")
     run = F.col("at") - F.row_number().over(Window.partitionBy("doc", "content").orderBy("at"))
     return (
         repeats.withColumn("run", run)
@@ -146,4 +155,4 @@ def without_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage that a document shares with an earlier one."""
     found = repeated_passages(table(spark, data_dir, "documents"))
-    return found.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "kept_in", "start", "stop", F.col("words").alias("n_words"))
+    return found.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), F.nullif("kept_in", F.lit(NO_ID)).alias("kept_in"), "start", "stop", F.col("words").alias("n_words"))
