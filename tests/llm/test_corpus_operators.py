@@ -44,6 +44,16 @@ def test_passages_of_documents_without_an_id_of_their_own(documents):
     assert len(left) == 5 and [sum(p[200:300] in t for t in left) for p in (unnamed, same)] == [1, 1]
 
 
+def test_a_row_repeated_whole_loses_its_passages(documents):
+    rng = random.Random(11)
+    passage, own = prose(rng, 90), prose(rng, 40)
+    docs = documents([(1, passage), *[(2, f"{own} {passage}")] * 3])
+    found = substring_dedup.repeated_passages(docs).collect()
+    assert [(r.doc, r.kept_in) for r in found] == [(2, 1)] and 60 <= found[0].words <= 90
+    left = [r.text for r in substring_dedup.without_repeats(docs).collect()]
+    assert len(left) == 4 and sum(passage[200:300] in t for t in left) == 1
+
+
 def test_chunks_survive_an_insertion():
     text = prose(random.Random(7), 400).encode()
     _, _, before = substring_dedup.chunks(text)

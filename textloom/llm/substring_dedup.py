@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,9 +117,12 @@ def repeated_passages(docs: DataFrame, text: str = "text", id_col: str = "doc_id
     holders = found.groupBy("digest").agg(F.min("doc").alias("kept_in"), F.min("place").alias("first"), F.max("place").alias("last"))
     known = materialize(holders.filter("first < last").select("digest", "kept_in", "first"), "repeated_chunks")
     repeats = found.join(known, "digest").filter("place > first").select("doc", "content", "at", "start", "stop", "words", "kept_in")
-    run = F.col("at") - F.row_number().over(Window.partitionBy("doc", "content").orderBy("at"))
+    # A set, so that each chunk of a row repeated whole counts once.
+    chunk_set = F.sort_array(F.collect_set(F.struct("at", "start", "stop", "words", "kept_in")))
     return (
-        repeats.withColumn("run", run)
+        repeats.groupBy("doc", "content").agg(chunk_set.alias("chunks"))
+        .select("doc", "content", F.posexplode("chunks").alias("k", "chunk"))
+        .select("doc", "content", (F.col("chunk.at") - F.col("k")).alias("run"), "chunk.*")
         .groupBy("doc", "content", "run")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.min("kept_in").alias("kept_in"))
         .filter(F.col("words") >= min_run_words)
