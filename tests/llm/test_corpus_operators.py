@@ -99,6 +99,24 @@ def test_mix_meets_the_targets(documents):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_a_part_of_equal_rows(documents):
+    rng = random.Random(12)
+    rows = [(i, "w " * rng.randrange(1, 60), "ab"[i % 2]) for i in range(400)] + [(500, "w " * 30, "b")] * 200
+    docs = documents(rows)
+    got = mixing.mix_sources(docs, weights=(3, 1), share=1.0).collect()
+    target = {r.source_size: r.target for r in got}
+    taken = Counter()
+    for r in got:
+        taken[r.source_size] += r["size"] * r.copies
+    assert len(got) == len(rows) and len(target) == 2
+    assert all(abs(taken[s] - target[s]) <= 30 for s in target)
+    mixed = Counter(r.doc_id for r in mixing.mixed_documents(docs, weights=(3, 1), share=1.0).collect())
+    wanted = Counter()
+    for r in got:
+        wanted[r.doc] += r.copies
+    assert mixed == +wanted and 0 < mixed[500] % 200
+
+
 def test_one_document_of_each_group_stays(documents):
     text = prose(random.Random(9), 200)
     rows = [(5, text), (3, text), (3, text), (9, text + " end"), (None, text), (7, "other words " * 30), (None, "alone here " * 20), (3, "same id, other text " * 9)]

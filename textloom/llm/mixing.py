@@ -93,16 +93,9 @@ def balance(sizes: DataFrame, targets: DataFrame, steps: int = NEWTON_STEPS) ->
     return state.select("s", "mean", "tilt")
 
 
-def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", id_col: str = "doc_id",
-                weights: Sequence[float] = WEIGHTS, share: float = SHARE_OF_ALL) -> DataFrame:
-    """How often the mix takes each document.
-
-    Returns one row for each input row: ``doc`` (its id), ``content`` (a
-    hash of all its columns), ``size`` in words, its source's ``source_size``
-    and ``target``, and ``copies``. Null, empty and blank texts have size 0
-    and one copy. A null source is a source. Rows repeated whole get equal
-    copies. Copies depend on the rows alone, so reruns agree.
-    """
+def take_rows(docs: DataFrame, text: str, source: str, id_col: str, weights: Sequence[float], share: float) -> DataFrame:
+    """``doc``, ``content``, ``size``, ``source_size`` and ``target`` of each different row, how many ``rows`` are equal
+    to it, and how many copies of them are ``taken`` together."""
     words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(F.col(id_col).alias("doc"), F.xxhash64(F.struct("*")).alias("content"), F.col(source).alias("source"), words.alias("size"))
     sizes = materialize(rows.groupBy("doc", "content", "source", "size").agg(F.count("*").alias("rows")), "mix_sizes")
@@ -118,24 +111,49 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", id_
     slots = known.filter("size > 0").withColumn("rate", rate).withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(MAX_COPIES - 1))))
     chance = F.greatest(F.least(F.col("rate") - F.col("slot"), F.lit(1.0)), F.lit(1e-9))
     draw = (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(SEED), "doc", "content", "slot")), 1, 12), 16, 10).cast("double") + 1) / float(1 << 48)
-    slots = slots.select("doc", "content", "s", "target", "slot", (F.col("size") * F.col("rows")).alias("weight"), (draw / chance).alias("place"))
-    queued = prefix_offsets(slots, ["place", "doc", "content", "slot"], [F.floor(256 * F.log2(1 + F.col("place")))], ["s"], F.col("weight"), start="before", total="of_all")
-    taken = queued.filter(F.col("before") + F.col("weight") / 2 <= F.col("target")).groupBy(F.col("doc").alias("d"), F.col("content").alias("c")).agg(F.count("*").alias("n"))
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.coalesce("n", F.lit(0))).cast("int")
-    return (
-        known.join(taken, F.col("doc").eqNullSafe(F.col("d")) & (F.col("content") == F.col("c")), "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
-        .select("doc", "content", "size", "source_size", "target", copies.alias("copies"))
+    slots = slots.select("doc", "content", "s", "target", "slot", "size", "rows", (draw / chance).alias("place"))
+    queued = prefix_offsets(slots, ["place", "doc", "content", "slot"], [F.floor(256 * F.log2(1 + F.col("place")))], ["s"], F.col("size") * F.col("rows"), start="before", total="of_all")
+    # Equal rows stand together, but are served one by one: each of which at least half still fits.
+    served = F.least("rows", F.floor((F.col("target") - F.col("before")) / F.col("size") + 0.5))
+    taken = queued.withColumn("served", served).filter("served > 0").groupBy(F.col("doc").alias("d"), F.col("content").alias("c")).agg(F.sum("served").alias("n"))
+    return known.join(taken, F.col("doc").eqNullSafe(F.col("d")) & (F.col("content") == F.col("c")), "left").select(
+        "doc", "content", "size", "source_size", "target", "rows", F.when(F.col("size") == 0, F.col("rows")).otherwise(F.coalesce("n", F.lit(0))).alias("taken")
+    )
+
+
+def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", id_col: str = "doc_id",
+                weights: Sequence[float] = WEIGHTS, share: float = SHARE_OF_ALL) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns one row for each input row: ``doc`` (its id), ``content`` (a
+    hash of all its columns), ``size`` in words, its source's ``source_size``
+    and ``target``, and ``copies``. Null, empty and blank texts have size 0
+    and one copy. A null source is a source. The copies of rows repeated
+    whole differ by one at most. Copies depend on the rows alone, so reruns
+    agree.
+    """
+    taken = take_rows(docs, text, source, id_col, weights, share)
+    one_more = (F.col("copy") <= F.col("taken") % F.col("rows")).cast("int")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).select(
+        "doc", "content", "size", "source_size", "target", (F.floor(F.col("taken") / F.col("rows")) + one_more).cast("int").alias("copies")
     )
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", id_col: str = "doc_id",
                     weights: Sequence[float] = WEIGHTS, share: float = SHARE_OF_ALL) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it."""
-    copies = mix_sources(docs, text, source, id_col, weights, share).select(F.col("doc"), "content", "copies").distinct().filter("copies > 0")
+    taken = take_rows(docs, text, source, id_col, weights, share).filter("taken > 0")
+    copies = taken.select("doc", "content", F.floor(F.col("taken") / F.col("rows")).alias("each"), (F.col("taken") % F.col("rows")).alias("rest"))
+    copies = materialize(copies, "mix_copies")
     packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.struct("*")).alias("hash"))
-    taken = packed.join(copies, packed.id.eqNullSafe(copies.doc) & (packed.hash == copies.content))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    same = F.col("id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("content"))
+    mixed = packed.join(copies.filter("each > 0"), same).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "each"))).select("row.*")
+    # In each source, the target can fall within one group of equal rows. One of them stands for those that get a copy more.
+    split = copies.filter("rest > 0")
+    examples = packed.join(F.broadcast(split), same).groupBy("id", "hash").agg(F.first("row").alias("row"))
+    more = split.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rest")))
+    more = more.repartition(docs.sparkSession.sparkContext.defaultParallelism, "copy")
+    return mixed.unionByName(more.join(examples, same).select("row.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
