@@ -140,6 +140,10 @@ def test_toxicity_on_held_out_texts(spark, documents):
     scored = toxicity.score_toxicity(documents([(i, t) for i, t, _ in made[400:]]), model, keep=["doc_id"]).select("row.doc_id", "score").collect()
     right = sum((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scored)
     assert right >= 95
+    first = known.filter("toxic = 1").orderBy(F.xxhash64(F.col("text").cast("binary"))).limit(1)
+    copied = known.union(first.crossJoin(spark.range(300)).drop("id"))
+    once, often = (toxicity.fit_toxicity(docs, known, fit_docs=80) for docs in (known, copied))
+    assert (often.toxic, often.ordinary, often.weights[:-1]) == (once.toxic, once.ordinary, once.weights[:-1])
     odd = toxicity.score_toxicity(documents(ODD), model).collect()
     assert len(odd) == 6 and all(0 <= r.score < 0.5 for r in odd)
 

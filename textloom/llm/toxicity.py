@@ -151,7 +151,7 @@ def calibrate(features: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) ->
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, on: str = "doc_id", text: str = "text", label: str = "toxic",
                  fit_docs: int = FIT_DOCS) -> ToxicityModel:
-    """Fit a model on at most ``fit_docs`` documents of each class, chosen by a hash of their text.
+    """Fit a model on at most ``fit_docs`` different texts of each class, chosen by their hash.
 
     ``labels`` gives the label of documents by the column ``on``. Only
     hashes of texts are joined and sorted; then the chosen texts are
@@ -168,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, on: str = "doc_id", text: s
     if len(counts) < 2:
         raise ValueError("both toxic and ordinary labelled documents are needed")
     sample = rows.filter(F.col("bytes") <= FIT_BYTES)
-    chosen = [[r.digest for r in sample.filter(F.col("label") == kind).select("digest").orderBy("digest").limit(fit_docs).collect()]
+    chosen = [[r.digest for r in sample.filter(F.col("label") == kind).select("digest").distinct().orderBy("digest").limit(fit_docs).collect()]
               for kind in (0, 1)]
     wanted = docs.sparkSession.createDataFrame([(d,) for d in sorted({*chosen[0], *chosen[1]})], "digest long")
     found = docs.select(digest, content.alias("content")).join(F.broadcast(wanted), "digest")
