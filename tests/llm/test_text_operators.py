@@ -28,6 +28,15 @@ def test_main_text_of_a_page():
     assert main_text.main_text(PAGE) == "\n\n".join(want)
 
 
+@pytest.mark.parametrize("name", ["right-sidebar", "content-with-sidebar", "post comments-open", "header-fixed"])
+def test_layout_around_the_article_is_no_box(name):
+    want = main_text.main_text(PAGE)
+    assert main_text.main_text(PAGE.replace('id="wrap"', f'class="{name}"')) == want
+    assert main_text.main_text(PAGE.replace('class="content"', f'class="{name}"')) == want
+    short = f'<div class="{name}"><article><p>{"Short, but all. " * 4}</p></article></div><div><p>{"Terms, and more terms. " * 4}</p></div>'
+    assert "Short, but all." in main_text.main_text(short) or "comments" in name
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet="<>/p\"'= a!-&;", max_size=60))
 def test_main_text_takes_any_input(html):

@@ -5,7 +5,8 @@ role. Each path gets its mean text length and mean punctuation, without link
 text. Both are smoothed along the page, multiplied, and compared with a
 threshold; the paths above it hold content. The smallest section around
 them is the article, and all its blocks are kept but those in menus,
-adverts, comments and other boxes marked as such.
+adverts, comments and other boxes marked as such. A marked element that
+holds the article itself is layout, not a box.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 SECTIONS = frozenset("html body div main article section center table tbody tr td".split())
 ARTICLES = frozenset(("article", "main"))
-BOXES = frozenset("nav footer aside form button dialog menu fieldset head".split())
+BOXES = frozenset("nav footer aside button dialog menu fieldset head".split())
 # Words of class, id and role attributes that mark what isn't the article.
 BOX_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -52,32 +53,41 @@ BOX_WORDS = frozenset(
     popup promo promotion recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+# Those of them that mark texts by or about others, which can be longer than the article.
+OTHERS_WORDS = frozenset("comment comments disqus recommended related replies reply respond".split())
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 THRESHOLD = 0.2
 SECTION_SHARE = 0.85
+# What an element is by its tag and attributes. The last two can turn out to be layout around the article.
+PLAIN, BOX, MARKED, OTHERS = range(4)
 
 
-def _is_box(tag: str, attributes: str, in_article: bool) -> bool:
+def _kind(tag: str, attributes: str, in_article: bool) -> int:
     if tag in BOXES or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
+        return BOX
+    if tag in ("html", "body", "main"):
+        return PLAIN
     if HIDDEN.search(attributes):
-        return True
+        return BOX
+    kind = MARKED if tag == "form" else PLAIN
     for m in NAMES.finditer(attributes):
         for name in (m[1] or m[2] or m[3] or "").split():
             words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
             words = [w.lower() for w in words]
             if words and words[0] not in ("has", "with", "no") and (BOX_WORDS.intersection(words) or "header" in words and not in_article):
-                return True
-    return False
+                kind = max(kind, OTHERS if OTHERS_WORDS.intersection(words) else MARKED)
+    return kind
 
 
 class _Page:
-    """Elements of a page (``parent``, ``tag``, ``path``, ``box``) and its text blocks (``texts`` in elements ``homes``)."""
+    """Elements of a page (``parent``, ``tag``, ``path``, ``kind``) and its text blocks (``texts`` in elements ``homes``).
+
+    ``box`` tells if an element is in a box by tag or hidden, ``marked`` is the nearest marked element around it, or 0.
+    """
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.path, self.box = [-1], ["html"], ["html"], [False]
+        self.parent, self.tag, self.path, self.kind = [-1], ["html"], ["html"], [PLAIN]
+        self.box, self.marked = [False], [0]
         self.in_link, self.in_article = [False], [False]
         self.texts: list[str] = []
         self.homes: list[int] = []
@@ -108,7 +118,7 @@ class _Page:
             return
         text = " ".join(unescape("".join(self.run)).split())
         if text:
-            home = next(e for e in reversed(self.open) if self.tag[e] not in INLINE or self.box[e])
+            home = next(e for e in reversed(self.open) if self.tag[e] not in INLINE or self.box[e] or self.marked[e])
             self.texts.append(text)
             self.homes.append(home)
             self.linked.append(min(self.run_linked, len(text)))
@@ -132,11 +142,15 @@ class _Page:
         elif tag not in INLINE:
             self.close({"p"}, SECTIONS | {"li", "blockquote"})
         up = self.open[-1]
-        self.open.append(len(self.tag))
+        new = len(self.tag)
+        kind = _kind(tag, attributes, self.in_article[up]) if tag not in INLINE or attributes else PLAIN
+        self.open.append(new)
         self.parent.append(up)
         self.tag.append(tag)
         self.path.append(self.path[up] if tag in INLINE else f"{self.path[up]}/{tag}")
-        self.box.append(self.box[up] or (tag not in INLINE or bool(attributes)) and _is_box(tag, attributes, self.in_article[up]))
+        self.kind.append(kind)
+        self.box.append(self.box[up] or kind == BOX)
+        self.marked.append(new if kind > BOX else self.marked[up])
         self.in_link.append(self.in_link[up] or tag == "a")
         self.in_article.append(self.in_article[up] or tag in ARTICLES)
 
@@ -155,23 +169,55 @@ def content_paths(paths: list[str], sizes: list[int], marks: list[int]) -> set[s
     return {p for p, k in number.items() if mean[k] > 0 and mean[k] >= least}
 
 
+def _content(page: _Page, blocks: list[int]) -> list[int]:
+    """For each block, its length without link text if its path holds content, else 0."""
+    paths = [page.path[page.homes[i]] for i in blocks]
+    sizes = [len(page.texts[i]) - page.linked[i] for i in blocks]
+    chosen = content_paths(paths, sizes, [len(PUNCTUATION.findall(page.texts[i])) for i in blocks])
+    return [size if path in chosen else 0 for path, size in zip(paths, sizes)]
+
+
+def _layout(page: _Page) -> set[int]:
+    """Marked elements that aren't boxes, as they hold the article: ``main``, the only ``article``, or most of the content.
+
+    The content in a marked element is weighed against that outside all of them, and against other marked elements.
+    """
+    blocks = [i for i, home in enumerate(page.homes) if not page.box[home]]
+    if not any(page.marked[page.homes[i]] for i in blocks):
+        return {0}
+    articles = [e for e, tag in enumerate(page.tag) if tag in ARTICLES and not page.box[e] and page.marked[e] != e]
+    found = {page.marked[e] for e in articles if page.tag[e] == "main" or len(articles) == 1 and page.kind[page.marked[e]] != OTHERS}
+    if all(page.marked[e] for e in articles):
+        own: dict[int, int] = {}
+        for i, size in zip(blocks, _content(page, blocks)):
+            e = page.marked[page.homes[i]]
+            own[e] = own.get(e, 0) + size
+        most = max(own, key=lambda e: (own[e], -e))
+        if own[most] * (1 - SECTION_SHARE if page.kind[most] == OTHERS else 1) > own.get(0, 0):
+            found.add(most)
+    for e in list(found):
+        while e > 0:
+            found.add(e)
+            e = page.marked[page.parent[e]]
+    return found | {0}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there is none."""
     page = _Page(html or "")
-    blocks = [i for i, home in enumerate(page.homes) if not page.box[home]]
+    layout = _layout(page)
+    blocks = [i for i, home in enumerate(page.homes) if not page.box[home] and page.marked[home] in layout]
     if not blocks:
         return ""
-    paths = [page.path[page.homes[i]] for i in blocks]
-    sizes = [len(page.texts[i]) - page.linked[i] for i in blocks]
-    chosen = content_paths(paths, sizes, [len(PUNCTUATION.findall(page.texts[i])) for i in blocks])
-    if chosen:
+    sizes = _content(page, blocks)
+    if any(sizes):
         # Go down from the root as long as one section holds the content and leaves no heading outside.
         content, headings = {}, {}
-        for i, path, size in zip(blocks, paths, sizes):
+        for i, size in zip(blocks, sizes):
             e = page.homes[i]
             heading = page.tag[e] in HEADINGS
             while e >= 0:
-                content[e] = content.get(e, 0) + (size if path in chosen else 0)
+                content[e] = content.get(e, 0) + size
                 headings[e] = headings.get(e, 0) + heading
                 e = page.parent[e]
         section = 0
