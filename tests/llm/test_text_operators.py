@@ -37,6 +37,17 @@ def test_layout_around_the_article_is_no_box(name):
     assert "Short, but all." in main_text.main_text(short) or "comments" in name
 
 
+def test_the_article_stays_whole():
+    long, short = "A sentence, and more of it. " * 20, "The last part, shorter."
+    menu = '<ul><li><a href="/">Home</a></li></ul>'
+    linked = '<h1><a href="x">Title</a></h1>'
+    titles = '<ul><li><a href="y">Another title</a></li></ul>'
+    inside = main_text.main_text(f"<body>{menu}<div>{linked}<p>{long}</p>{titles}</div></body>")
+    assert inside.split("\n\n") == ["Title", long.strip(), "Another title"]
+    apart = main_text.main_text(f"<body>{menu}{linked}<div><p>{long}</p></div><div><p>{short}</p></div></body>")
+    assert apart.split("\n\n") == ["Title", long.strip(), short]
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet="<>/p\"'= a!-&;", max_size=60))
 def test_main_text_takes_any_input(html):

@@ -170,11 +170,11 @@ def content_paths(paths: list[str], sizes: list[int], marks: list[int]) -> set[s
 
 
 def _content(page: _Page, blocks: list[int]) -> list[int]:
-    """For each block, its length without link text if its path holds content, else 0."""
+    """For each block, its length without link text if its path holds content or it is in an ``article`` or ``main``, else 0."""
     paths = [page.path[page.homes[i]] for i in blocks]
     sizes = [len(page.texts[i]) - page.linked[i] for i in blocks]
     chosen = content_paths(paths, sizes, [len(PUNCTUATION.findall(page.texts[i])) for i in blocks])
-    return [size if path in chosen else 0 for path, size in zip(paths, sizes)]
+    return [size if path in chosen or page.in_article[page.homes[i]] else 0 for i, path, size in zip(blocks, paths, sizes)]
 
 
 def _layout(page: _Page) -> set[int]:
@@ -210,8 +210,9 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     sizes = _content(page, blocks)
+    section = 0
     if any(sizes):
-        # Go down from the root as long as one section holds the content and leaves no heading outside.
+        # An article element with nearly all content, or else the smallest section that leaves no content and no heading outside.
         content, headings = {}, {}
         for i, size in zip(blocks, sizes):
             e = page.homes[i]
@@ -220,20 +221,21 @@ def main_text(html: str | None) -> str:
                 content[e] = content.get(e, 0) + size
                 headings[e] = headings.get(e, 0) + heading
                 e = page.parent[e]
-        section = 0
-        while page.tag[section] not in ARTICLES:
-            inner = [e for e in content if page.parent[e] == section and page.tag[e] in SECTIONS and content[e] >= SECTION_SHARE * content[0]]
-            inner = [e for e in inner if page.tag[e] in ARTICLES or page.tag[e] == "body" or headings[e] == headings[section]]
-            if not inner:
-                break
+        section = min((e for e in content if page.tag[e] in ARTICLES and content[e] >= SECTION_SHARE * content[0]), default=0)
+        inner = [] if section else [0]
+        while inner:
             section = inner[0]
+            inner = [e for e in content if page.parent[e] == section and page.tag[e] in SECTIONS and content[e] == content[0]]
+            inner = [e for e in inner if page.tag[e] == "body" or headings[e] == headings[section]]
         within = {section}
         for e in range(section + 1, len(page.parent)):  # parents come first
             if page.parent[e] in within:
                 within.add(e)
         blocks = [i for i in blocks if page.homes[i] in within]
-    # A list item or line that is all link is a menu entry.
-    return "\n\n".join(page.texts[i] for i in blocks if page.linked[i] < len(page.texts[i]) or PUNCTUATION.search(page.texts[i]))
+    if page.tag[section] in ("html", "body"):
+        # Without a section of the article's own, a list item or line that is all link is a menu entry.
+        blocks = [i for i in blocks if page.linked[i] < len(page.texts[i]) or PUNCTUATION.search(page.texts[i]) or page.tag[page.homes[i]] in HEADINGS]
+    return "\n\n".join(page.texts[i] for i in blocks)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
