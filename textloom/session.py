@@ -26,25 +26,41 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/textloom/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/textloom/{job}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``output_dir`` named in this run, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
 
 
 # Has Spark remove a query's shuffle files as soon as the query ends.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(df: DataFrame, job: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, job: str, partition_by: Sequence[str] = (), path: str | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage (a lost executor recomputes nothing upstream),
     computes the input exactly once, and gives the optimizer the table's
     real size for later join decisions. Shuffle files of the write go at
-    once, so a job of many steps needs the disk of its largest step.
+    once, so a job of many steps needs the disk of its largest step. Callers
+    that ``discard`` the table later name its ``path``, from ``output_dir``.
     """
     spark = df.sparkSession
-    path = output_dir(spark, job)
+    path = path or output_dir(spark, job)
     before = spark.conf.get(CLEAN_SHUFFLES, None)
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
