@@ -122,7 +122,7 @@ def close_lanes(planes: np.ndarray, queries: np.ndarray, blocks: np.ndarray, lan
     return alive, lanes
 
 
-def _unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge the sets of ``a[i]`` and ``b[i]``; ``label`` maps each member to its smallest."""
     while True:
         la, lb = label[a], label[b]
@@ -158,7 +158,7 @@ def linked(fps: np.ndarray, start: np.ndarray, stop: np.ndarray, radius: int) ->
             bits = np.unpackbits(mask[i : i + (1 << 15)].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             pair, lane = np.nonzero(bits)
             pair = found[i + pair]
-            label = _unite(label, row[pair], block[pair] * 64 + lane)
+            label = unite(label, row[pair], block[pair] * 64 + lane)
         at = to
     return label
 
