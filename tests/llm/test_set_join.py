@@ -57,6 +57,7 @@ def test_groups_equal_all_pairs_comparison(spark, documents, copies, monkeypatch
     if cell:  # several tiles for each crowded list and each large group
         monkeypatch.setattr(set_join, "CELL_ROWS", cell)
         monkeypatch.setattr(set_join, "CELL_SHINGLES", 300)
+        monkeypatch.setattr(set_join, "LONG_SET", 50)
     got = set_join.overlapping_documents(documents(copies), percent=percent).collect()
     assert sorted(map(tuple, got), key=str) == plain_components(copies, percent)
 

@@ -10,7 +10,8 @@ by cost.
   that overlap enough share at least one of these. Each list is scanned for
   sets that may be close. A sketch decides that: one bit for the parity of
   the shingles in each of 1,024 slots. Two sketches never differ in more
-  bits than the sets do in shingles, so no link is lost.
+  bits than the sets do in shingles, so no link is lost. Groups with long sets
+are scanned once more with finer sketches.
 
 Scans return a spanning forest only. The sets that it connects are then read
 once and compared exactly, each with sets that it isn't linked to yet.
@@ -39,6 +40,9 @@ PERCENT = 90
 # Slots in which shingles are counted, to file sets under rare ones.
 FREQUENCY_BITS = 16
 SKETCH_BITS = 1024
+# Sets above this size fill such a sketch, and also have a finer one.
+LONG_SET = 2000
+FINE_BITS = 1 << 15
 # Sets above this size never list subsets, and what an entry of an inverted list costs in subsets.
 MOST_LIGHT = 40
 LIST_COST = 12
@@ -97,9 +101,9 @@ def listed_under(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def sketch(hashes: np.ndarray) -> bytes:
+def sketch(hashes: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
     """One bit for each slot: whether an odd number of shingles falls into it."""
-    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -139,16 +143,16 @@ def _describe(rarity: np.ndarray, boundary: int, percent: int):
             hashes = shingle_set(text)
             n = len(hashes)
             if not n:
-                found.append((None, 0, None, None, None))
+                found.append((None, 0, None, None, None, None))
                 continue
             order = rarity[(hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)] << np.uint64(57) | hashes >> np.uint64(7)
             rarest = np.sort(order)[: listed_under(n, percent)] if 100 * n > percent * boundary else order[:0]
             subsets = subset_keys(hashes, percent) if n <= boundary else order[:0]
-            found.append((xxhash.xxh3_64_intdigest(hashes.tobytes()), n, sketch(hashes), rarest.view(np.int64), subsets.view(np.int64)))
-        ids, sizes, sketches, rarest, subsets = zip(*found) if found else [[]] * 5
+            found.append((xxhash.xxh3_64_intdigest(hashes.tobytes()), n, sketch(hashes), sketch(hashes, FINE_BITS) if n > LONG_SET else None, rarest.view(np.int64), subsets.view(np.int64)))
+        ids, sizes, sketches, fine, rarest, subsets = zip(*found) if found else [[]] * 6
         longs = pa.list_(pa.int64())
         ids = pa.array([None if i is None else i - (i >> 63 << 64) for i in ids], pa.int64())
-        return [ids, pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(rarest, longs), pa.array(subsets, longs)]
+        return [ids, pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(fine, pa.binary()), pa.array(rarest, longs), pa.array(subsets, longs)]
 
     return run
 
@@ -225,16 +229,78 @@ def _scan(percent: int):
 def heavy_candidates(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a``, ``b`` that connect all heavy sets that overlap enough, and some more."""
     listed = sets.select("set", F.explode("rarest").alias("shingle"))
-    crowded = listed.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    shared = listed.join(crowded, "shingle").join(sets.select("set", "n", "sketch"), "set")
+    crowded = listed.groupBy("shingle").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set")).alias("members")).filter("sets > 1")
+    # Near copies share most of their lists; of lists with the same members one is enough.
+    different = crowded.groupBy("sets", "members").agg(F.min("shingle").alias("shingle"))
+    shared = listed.join(different, "shingle").join(sets.select("set", "n", "sketch"), "set")
     tiles = in_tiles(shared, "shingle", F.ceil(F.col("sets") / CELL_ROWS), "set", "n", "sketch")
     return tiles.mapInArrow(_scan(percent), "a long, b long")
 
 
+def _refine(percent: int):
+    """Connect the sets of each group that may still link by their finer sketches."""
+
+    def links(sides: list[int], ids: list[int], sizes: list[int], sketches: list[bytes], fine: list[bytes | None]) -> Iterator[tuple[int, int]]:
+        n, coarse = np.array(sizes), np.frombuffer(b"".join(sketches), np.uint64).reshape(-1, SKETCH_BITS // 64)
+        finer = np.frombuffer(b"".join(f or bytes(FINE_BITS // 8) for f in fine), np.uint64).reshape(-1, FINE_BITS // 64)
+        first = sides.count(1)  # side 1 meets side 2 only
+        label = np.arange(len(ids))
+        for i in range(first or len(ids)):
+            others = np.arange(max(first, i + 1), len(ids))
+            others = others[label[others] != label[i]]
+            others = others[may_link(coarse, n, np.full(len(others), i), others, percent)]
+            if fine[i]:
+                both = n[others] > LONG_SET
+                others = np.concatenate([others[~both], others[both][may_link(finer, n, np.full(both.sum(), i), others[both], percent)]])
+            for j in others:
+                if label[i] != label[j]:
+                    label[label == label[j]] = label[i]
+                    yield ids[i], ids[j]
+
+    return _by_tile(links, 5)
+
+
+def _by_tile(links, columns: int):
+    """Call ``links`` with the side and further columns of each tile's sets, the second of them the set; repeats are left out."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+        current, held, seen = None, [[] for _ in range(columns)], set()
+        for batch in batches:
+            found = []
+            for tile, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if tile != current:
+                    found += links(*held)
+                    current, held, seen = tile, [[] for _ in range(columns)], set()
+                if row[1] not in seen:
+                    seen.add(row[1])
+                    for column, value in zip(held, row):
+                        column.append(value)
+            yield edges(found)
+        yield edges(list(links(*held)))
+
+    return run
+
+
+def refined_groups(groups: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``set``, ``n``, ``source`` and ``root`` of the sets in ``groups``, those with long sets parted by the finer sketches."""
+    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "set")
+    sized = members.join(sets.select("set", "n", "sketch", "fine"), "set")
+    long = sized.groupBy("root").agg(F.max("n").alias("most"), F.ceil(F.count("*") / CELL_ROWS).alias("cells")).filter(F.col("most") > LONG_SET)
+    parted = in_tiles(sized.join(long, "root"), "root", F.col("cells"), "set", "n", "sketch", "fine").mapInArrow(_refine(percent), "a long, b long")
+    others = members.join(long, "root", "left_anti").select(F.col("set").alias("a"), F.col("root").alias("b"))
+    roots = connected_components(parted.unionByName(others), "refined_candidates")
+    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "set")
+    return members.join(sets.select("set", "n", "source"), "set")
+
+
 def _verify(percent: int):
     """Link the sets of each group that overlap enough, by their texts."""
 
-    def links(sides: list[int], ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    def links(sides: list[int], ids: list[int], texts: list[bytes]) -> Iterator[tuple[int, int]]:
+        sets = [shingle_set(t) for t in texts]
         sketches = np.frombuffer(b"".join(map(sketch, sets)), np.uint64).reshape(-1, SKETCH_BITS // 64)
         n = np.array([len(s) for s in sets])
         first = sides.count(1)  # side 1 meets side 2 only
@@ -247,21 +313,7 @@ def _verify(percent: int):
                     label[label == label[j]] = label[i]
                     yield ids[i], ids[j]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, found = None, ([], [], []), []
-        for batch in batches:
-            for tile, side, set_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if tile != current:
-                    found += links(*held)
-                    current, held = tile, ([], [], [])
-                for column, value in zip(held, (side, set_id, shingle_set(text))):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
-            found = []
-        found = list(links(*held))
-        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
-
-    return run
+    return _by_tile(links, 3)
 
 
 def overlapping_documents(docs: DataFrame, text: str = "text", id_col: str = "doc_id", percent: int = PERCENT) -> DataFrame:
@@ -287,17 +339,19 @@ def overlapping_documents(docs: DataFrame, text: str = "text", id_col: str = "do
         if r.slot >= 0:
             rarity[r.slot] = r.n.bit_length()
     boundary = light_boundary({-1 - r.slot: r.n for r in profile if r.slot < -1}, percent)
-    described = T._parse_datatype_string("set long, n long, sketch binary, rarest array<long>, subsets array<long>")
+    described = T._parse_datatype_string("set long, n long, sketch binary, fine binary, rarest array<long>, subsets array<long>")
     found = materialize(annotate(read, _describe(rarity, boundary, percent), described, ["id", "content"]), "shingle_sets")
-    same = F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("rarest").alias("rarest"), F.first("subsets").alias("subsets")
-    sets = found.filter("n > 0").groupBy("set").agg(F.min("row.id").alias("least"), F.min("row.content").alias("content"), *same)
+    same = [F.first(c).alias(c) for c in ("n", "sketch", "fine", "rarest", "subsets")]
+    sets = found.filter("n > 0").groupBy("set").agg(F.min("row.id").alias("least"), F.min("row").alias("source"), *same)
     sets = materialize(sets, "distinct_shingle_sets")
 
     groups = connected_components(heavy_candidates(sets, percent), "set_candidates")
-    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "set")
-    members = members.join(sets.select("set", "n", "content"), "set")
+    members = refined_groups(groups, sets, percent)
     cells = members.groupBy("root").agg(F.ceil(F.sum("n") / CELL_SHINGLES).alias("cells"))
-    texts = read.select("content", F.col("text").cast("binary")).join(members.join(cells, "root"), "content").dropDuplicates(["set"])
+    members = members.join(cells, "root")
+    # One text of each set, found by its id and content.
+    same_row = (read.content == members.source.content) & read.id.eqNullSafe(members.source.id)
+    texts = read.join(members, same_row).select("root", "cells", "set", F.col("text").cast("binary").alias("text"))
     verified = in_tiles(texts, "root", F.col("cells"), "set", "text").mapInArrow(_verify(percent), "a long, b long")
 
     roots = connected_components(verified.unionByName(light_links(sets, percent)), "set_components")
