@@ -54,11 +54,35 @@ def test_a_row_repeated_whole_loses_its_passages(documents):
     assert len(left) == 4 and sum(passage[200:300] in t for t in left) == 1
 
 
-def test_chunks_survive_an_insertion():
+def test_blocks_survive_an_insertion():
     text = prose(random.Random(7), 400).encode()
-    _, _, before = substring_dedup.chunks(text)
-    _, _, after = substring_dedup.chunks(b"inserted " + text[:900] + b" more words " + text[900:])
-    assert len(set(before) & set(after)) >= len(before) - 6
+    before = substring_dedup.blocks(text)[-1]
+    after = substring_dedup.blocks(b"inserted " + text[:900] + b" more words " + text[900:])[-1]
+    assert len(before) > 30 and len(set(before) & set(after)) >= len(before) - 12
+
+
+def test_passages_stand_whole_in_the_document_named(documents):
+    """Documents share passages of all lengths, some with other white space; others only take small pieces of many."""
+    rng = random.Random(12)
+    passages = [prose(rng, n).split() for n in (20, 52, 52, 55, 60, 80, 120, 300)]
+    pieces = [p[i : i + 12] for p in passages for i in range(0, len(p), 12)]
+    rows = []
+    for i in range(60):
+        parts = [prose(rng, rng.randrange(30)).split() for _ in range(4)]
+        parts[1:1] = rng.sample(passages, 2) if i % 2 else rng.sample(pieces, 9)
+        rows.append((i, (" " if i % 3 else "\n ").join(w for p in parts for w in p)))
+    rows.append((60, "word " * 300_000))
+    found = substring_dedup.repeated_passages(documents(rows)).collect()
+    words = {i: f" {' '.join(t.split())} " for i, t in rows}
+    for r in found:
+        text = rows[r.doc][1].encode()[r.start : r.stop].decode().split()
+        assert r.kept_in < r.doc and len(text) == r.words >= 25 and f" {' '.join(text)} " in words[r.kept_in]
+    for passage in passages[1:]:
+        held = [i for i, t in words.items() if f" {' '.join(passage)} " in t]
+        for i in held[1:]:
+            at = len(words[i].split(f" {' '.join(passage)} ")[0].split())
+            cut = [range(n, n + r.words) for r in found if r.doc == i for n in [len(rows[i][1].encode()[: r.start].split())]]
+            assert any(c.start < at + len(passage) - 20 and c.stop > at + 20 for c in cut)
 
 
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5):
