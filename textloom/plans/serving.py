@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,20 +71,31 @@ def publish_best_models(spark: SparkSession, data_dir: str, store: str | None =
     return publish(spark, data_dir, store or output_dir(spark, "published"))[0]
 
 
-def predict_posts(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
-    """``posts`` with run_id, epoch, p_positive and pred of the best published classifier.
+def published_classifier(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds run_id, epoch, p_positive and pred of the best published classifier to posts.
 
-    There are no rows if no classifier is published.
+    It gives no rows if no classifier is published. The model stays the same
+    between calls.
     """
     published, heads = publish(spark, data_dir, output_dir(spark, "published"))
     best = published.filter("current and stage = 'clf'").orderBy(F.desc("test_metric"), "run_id").first()
-    chosen = heads.filter(F.col("run_id") == (best["run_id"] if best else None))
-    keep = posts.columns
-    ids = tokenize_bpe(posts, keep[0], "text", table(spark, data_dir, "vocab"), table(spark, data_dir, "merges"), keep_cols=keep)
-    features = add_hashed_features(encode_fixed_length(ids, "input_ids", prep.MAX_LEN), keep)
-    scored = head.score_heads(features, head.collect_heads(chosen), keep, "features")
-    p = 1 / (1 + F.exp(F.col("logit0") - F.col("logit1")))
-    return scored.select(*keep, "run_id", "epoch", p.alias("p_positive"), "pred")
+    chosen = list(head.collect_heads(heads.filter(F.col("run_id") == (best["run_id"] if best else None))))
+    vocab, merges = table(spark, data_dir, "vocab"), table(spark, data_dir, "merges")
+
+    def predict(posts: DataFrame) -> DataFrame:
+        keep = posts.columns
+        ids = tokenize_bpe(posts, keep[0], "text", vocab, merges, keep_cols=keep)
+        features = add_hashed_features(encode_fixed_length(ids, "input_ids", prep.MAX_LEN), keep)
+        scored = head.score_heads(features, chosen, keep, "features")
+        p = 1 / (1 + F.exp(F.col("logit0") - F.col("logit1")))
+        return scored.select(*keep, "run_id", "epoch", p.alias("p_positive"), "pred")
+
+    return predict
+
+
+def predict_posts(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
+    """``posts`` with run_id, epoch, p_positive and pred of the best published classifier."""
+    return published_classifier(spark, data_dir)(posts)
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,12 @@ row is dropped for being late, however late it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textloom.functions.text import binarize_label, post_day
 from textloom.operators import runlog
 from textloom.plans.corpus import daily_sentiment
 from textloom.plans.ingest import TWEET_COLS, quarantine_reason
@@ -132,8 +135,6 @@ def stream_daily_sentiment(spark: SparkSession, source: str, out: str, files_per
     batch's counts are added to the daily table, which is rewritten as a
     new version.
     """
-    from textloom.functions.text import post_day
-
     s = _read_stream(spark, source, TWEETS_SCHEMA, files_per_trigger)
     s = s.withColumn("post_day", post_day(F.col("date"))).filter(F.col("post_day").isNotNull())
 
@@ -184,19 +185,26 @@ def index_table(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- batch log
 
 
-LOG_TABLES = ("epoch_metrics", "running_metrics", "checkpoints")
+# The tables kept for each run. A row without an epoch stands for a run that has none.
+LOG_TABLES = {
+    "epoch_metrics": "run_id string, epoch int, split string, attempt int, batches bigint, examples bigint, loss double, loss_row_weighted double, accuracy double",
+    "running_metrics": "run_id string, epoch int, batch bigint, running_loss double, running_accuracy double",
+    "checkpoints": "run_id string, epoch int, value double, is_last boolean",
+}
+NOTICES_SCHEMA = "run_id string, epoch int, value double, withdrawn boolean, mb int"
 
 
 def stream_batch_log(spark: SparkSession, source: str, out: str, runs: DataFrame | None = None,
                      files_per_trigger: int | None = 1,
-                     tables: tuple[str, ...] = LOG_TABLES) -> None:
+                     tables: Collection[str] = tuple(LOG_TABLES)) -> None:
     """Deduplicate the arriving batch log and keep per-run tables current.
 
     Each micro-batch appends its first-seen rows to the clean log, then
     recomputes the requested per-run tables (epoch metrics, running
     metrics, checkpoint epochs) for the runs it touched only, rewriting
-    those runs' partitions. New checkpoints are appended to a notices table,
-    and again when rows that arrive later correct their value.
+    those runs' partitions. New checkpoints are appended to a notices table.
+    Rows that arrive later, or a restart that repeats an epoch, can change a
+    checkpoint's value or take it back; a notice of that follows.
     """
     s = _read_stream(spark, source, BATCH_LOG_SCHEMA, files_per_trigger)
 
@@ -204,29 +212,30 @@ def stream_batch_log(spark: SparkSession, source: str, out: str, runs: DataFrame
         _append(_first_seen(spark, batch.select(*LOG_COLS), batch_id, f"{out}/clean", BATCH_LOG_SCHEMA, "run_id"), f"{out}/clean", "run_id")
         if not tables:
             return
-        touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        log = clean_log(spark, out).filter(F.col("run_id").isin(touched))
+        touched = batch.select("run_id").distinct()
+        log = clean_log(spark, out).filter(F.col("run_id").isin([r["run_id"] for r in touched.collect()]))
         em = runlog.epoch_metrics(log)
         if "epoch_metrics" in tables:
-            _overwrite_runs(em, f"{out}/epoch_metrics")
+            _overwrite_runs(em, touched, f"{out}/epoch_metrics")
         if "running_metrics" in tables:
-            _overwrite_runs(runlog.running_metrics(log), f"{out}/running_metrics")
+            _overwrite_runs(runlog.running_metrics(log), touched, f"{out}/running_metrics")
         if runs is not None and "checkpoints" in tables:
-            ck = runlog.checkpoint_epochs(em, runs)
-            _overwrite_runs(ck, f"{out}/checkpoints")
-            seen_path = f"{out}/notices"
-            fresh = ck.select("run_id", "epoch", "value")
-            if _exists(spark, seen_path):
-                # A replay must not see what it announced the first time.
-                fresh = fresh.join(notices(spark, out, below=batch_id), ["run_id", "epoch", "value"], "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{seen_path}/mb={batch_id}")
+            _overwrite_runs(runlog.checkpoint_epochs(em, runs), touched, f"{out}/checkpoints")
+            now = run_table(spark, out, "checkpoints").join(touched, "run_id", "left_semi").select("run_id", "epoch", "value")
+            # A replay must not see what it announced the first time.
+            told = notices(spark, out, below=batch_id).join(touched, "run_id", "left_semi")
+            new = now.join(told, ["run_id", "epoch", "value"], "left_anti").withColumn("withdrawn", F.lit(False))
+            gone = told.join(now, ["run_id", "epoch"], "left_anti").withColumn("withdrawn", F.lit(True))
+            new.unionByName(gone).write.mode("overwrite").parquet(f"{out}/notices/mb={batch_id}")
 
     _run(s, sink, f"{out}/_checkpoint")
 
 
-def _overwrite_runs(df: DataFrame, path: str) -> None:
+def _overwrite_runs(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replace the stored rows of all ``touched`` runs, also of those that have none any more."""
     (
-        df.write.mode("overwrite")
+        touched.join(rows, "run_id", "left")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(path)
@@ -238,12 +247,67 @@ def clean_log(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_table(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}")
+    """One of ``LOG_TABLES`` as it stands."""
+    stored = spark.read.schema(LOG_TABLES[name]).parquet(f"{out}/{name}")
+    return stored.filter(F.col("epoch").isNotNull())
 
 
 def notices(spark: SparkSession, out: str, below: int | None = None) -> DataFrame:
-    """The last notice of each checkpoint, of micro-batches before ``below`` if given."""
-    sent = spark.read.schema("run_id string, epoch int, value double, mb int").parquet(f"{out}/notices")
+    """The checkpoints announced and not withdrawn, by micro-batches before ``below`` if given."""
+    if not _exists(spark, f"{out}/notices"):
+        return spark.createDataFrame([], "run_id string, epoch int, value double")
+    sent = spark.read.schema(NOTICES_SCHEMA).parquet(f"{out}/notices")
     if below is not None:
         sent = sent.filter(F.col("mb") < below)
-    return sent.groupBy("run_id", "epoch").agg(F.max_by("value", "mb").alias("value"))
+    last = sent.groupBy("run_id", "epoch").agg(F.max_by(F.struct("value", "withdrawn"), "mb").alias("last"))
+    return last.filter(~F.col("last.withdrawn")).select("run_id", "epoch", "last.value")
+
+
+# ------------------------------------------------------------ model monitor
+
+
+def stream_model_monitor(spark: SparkSession, source: str, out: str, predict: Callable[[DataFrame], DataFrame],
+                         files_per_trigger: int | None = 1) -> None:
+    """Annotate arriving posts with ``predict`` and keep its daily accuracy and mood current.
+
+    ``predict`` returns the posts that it is given with ``p_positive`` and
+    ``pred``. Posts without a readable day are left out; posts equal in all
+    columns count once, however far apart they arrive, and none is too late.
+    Each micro-batch stores its first-seen posts with their predictions by
+    day, and adds their sums to the daily table as a new version.
+    """
+    posts = _read_stream(spark, source, TWEETS_SCHEMA, files_per_trigger)
+    posts = posts.withColumn("post_day", post_day(F.col("date"))).filter(F.col("post_day").isNotNull())
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = _first_seen(spark, batch, batch_id, f"{out}/annotated", f"{TWEETS_SCHEMA}, post_day date", "post_day")
+        _append(predict(fresh), f"{out}/annotated", "post_day")
+        label = binarize_label(F.col("sentiment"))
+        sums = annotated_posts(spark, out).filter(F.col("mb") == batch_id).groupBy(F.col("post_day").alias("day")).agg(
+            F.count("*").alias("posts"), F.count(label).alias("labelled"), F.count_if(F.col("pred") == label).alias("right"),
+            F.sum(F.col("p_positive").cast("decimal(38,18)")).alias("p_positive"),
+        )
+        before = _latest_version(spark, f"{out}/daily", below=batch_id)
+        if before is not None:
+            sums = sums.unionByName(spark.read.parquet(before))
+        # Decimals add up to the same in any order.
+        added = [F.sum(c).cast("decimal(38,18)" if c == "p_positive" else "long").alias(c) for c in sums.columns[1:]]
+        sums.groupBy("day").agg(*added).write.mode("overwrite").parquet(f"{out}/daily/v={batch_id}")
+
+    _run(posts, sink, f"{out}/_checkpoint")
+
+
+def annotated_posts(spark: SparkSession, out: str) -> DataFrame:
+    """Every post seen, once, with its prediction."""
+    return spark.read.schema(f"{TWEETS_SCHEMA}, p_positive double, pred int, post_day date, mb int").parquet(f"{out}/annotated")
+
+
+def monitored_days(spark: SparkSession, out: str) -> DataFrame:
+    """Posts, accuracy in percent and mean probability of a positive mood for each day."""
+    latest = _latest_version(spark, f"{out}/daily")
+    if latest is None:
+        return spark.createDataFrame([], "day date, posts long, labelled long, accuracy double, mean_p_positive double")
+    return spark.read.parquet(latest).select(
+        "day", "posts", "labelled", F.try_divide(F.lit(100.0) * F.col("right"), F.col("labelled")).alias("accuracy"),
+        (F.col("p_positive").cast("double") / F.col("posts")).alias("mean_p_positive"),
+    )
