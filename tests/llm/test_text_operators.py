@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from itertools import product
 
 import pytest
@@ -28,6 +29,29 @@ def test_main_text_of_a_page():
     assert main_text.main_text(PAGE) == "\n\n".join(want)
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize("part", [
+    '<h2 id="related-work">Part of it</h2>',
+    '<h2 id="search">Part of it</h2>',
+    '<section id="social-history"><p>Part of it, with a comma.</p></section>',
+    '<p title="The hidden history">Part of it, with a comma.</p>',
+    '<p class="md:block hidden lg:flex">Part of it, with a comma.</p>',
+    "<p>Part of it, where <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p>",
+])
+def test_main_text_keeps_all_parts_of_the_article(frame, part):
+    long = "<p>" + "A sentence, with words. " * 20 + "</p>"
+    text = main_text.main_text(f'<body><nav>Menu</nav>{frame.format(long + part + long)}<div id="site-footer">Legal, all of it.</div></body>')
+    assert "Part of it" in text and ("<math>" not in part or "where x=1 holds." in text)
+    assert "Menu" not in text and "Legal" not in text and text.count("A sentence") == 40
+
+
+@pytest.mark.parametrize("html", ["<a " * 350_000, "<div>text, " * 100_000, "<script " * 100_000, "<p class='" * 100_000, "<b>" * 100_000 + "x"])
+def test_main_text_of_broken_pages_takes_seconds(html):
+    start = time.monotonic()
+    main_text.main_text(html)
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("name", ["right-sidebar", "content-with-sidebar", "post comments-open", "header-fixed"])
 def test_layout_around_the_article_is_no_box(name):
     want = main_text.main_text(PAGE)

@@ -26,19 +26,20 @@ from textloom.session import table
 TOKEN = re.compile(
     r"""([^<]+)
       | <!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|template|iframe|svg|math|object|select)\b[^>]*>.*?(?:</\2\s*>|\Z)
-      | <(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
-      | </?[a-z!?][^>]*>
+      | <(script|style|title|textarea|noscript|template|iframe|svg|annotation|object|select)\b[^<>]*>.*?(?:</\2\s*>|\Z)
+      | <(/?)([a-z][^\s/>]*)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>
+      | </?[a-z!?][^<>]*>
       | (<)""",
     re.S | re.I | re.X,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？।؟]")
 
 VOID = frozenset("area base br col embed img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split()
+    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr
+    math mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element of the same kind, and what they can't reach beyond.
@@ -53,7 +54,9 @@ BOX_WORDS = frozenset(
     popup promo promotion recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
-# Those of them that mark texts by or about others, which can be longer than the article.
+# Further words of ids that name a place of the page. Other ids are often made from titles.
+PLACE_WORDS = frozenset("block bottom box container header left main page primary right secondary section site top wrapper".split())
+# Words of boxes that mark texts by or about others, which can be longer than the article.
 OTHERS_WORDS = frozenset("comment comments disqus recommended related replies reply respond".split())
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 THRESHOLD = 0.2
@@ -67,13 +70,15 @@ def _kind(tag: str, attributes: str, in_article: bool) -> int:
         return BOX
     if tag in ("html", "body", "main"):
         return PLAIN
-    if HIDDEN.search(attributes):
+    named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+    if "hidden" in named or UNSEEN.search(named.get("style", "")):
         return BOX
     kind = MARKED if tag == "form" else PLAIN
-    for m in NAMES.finditer(attributes):
-        for name in (m[1] or m[2] or m[3] or "").split():
-            words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
-            words = [w.lower() for w in words]
+    for attribute in ("class", "role", "id"):
+        for name in named.get(attribute, "").split():
+            words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+            if attribute == "id" and (tag in HEADINGS or not BOX_WORDS | PLACE_WORDS >= set(words)):
+                continue
             if words and words[0] not in ("has", "with", "no") and (BOX_WORDS.intersection(words) or "header" in words and not in_article):
                 kind = max(kind, OTHERS if OTHERS_WORDS.intersection(words) else MARKED)
     return kind
@@ -86,7 +91,8 @@ class _Page:
     """
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.path, self.kind = [-1], ["html"], ["html"], [PLAIN]
+        self.parent, self.tag, self.path, self.kind = [-1], ["html"], [0], [PLAIN]
+        self.paths: dict[tuple[int, str], int] = {}
         self.box, self.marked = [False], [0]
         self.in_link, self.in_article = [False], [False]
         self.texts: list[str] = []
@@ -147,7 +153,8 @@ class _Page:
         self.open.append(new)
         self.parent.append(up)
         self.tag.append(tag)
-        self.path.append(self.path[up] if tag in INLINE else f"{self.path[up]}/{tag}")
+        # A path is a number, given to each path above it and tag.
+        self.path.append(self.path[up] if tag in INLINE else self.paths.setdefault((self.path[up], tag), len(self.paths) + 1))
         self.kind.append(kind)
         self.box.append(self.box[up] or kind == BOX)
         self.marked.append(new if kind > BOX else self.marked[up])
@@ -155,7 +162,7 @@ class _Page:
         self.in_article.append(self.in_article[up] or tag in ARTICLES)
 
 
-def content_paths(paths: list[str], sizes: list[int], marks: list[int]) -> set[str]:
+def content_paths(paths: list[int], sizes: list[int], marks: list[int]) -> set[int]:
     """Paths whose smoothed, fused ratio of text and punctuation is above the threshold."""
     number = {p: k for k, p in enumerate(dict.fromkeys(paths))}
     of = np.array([number[p] for p in paths])
@@ -196,7 +203,8 @@ def _layout(page: _Page) -> set[int]:
         if own[most] * (1 - SECTION_SHARE if page.kind[most] == OTHERS else 1) > own.get(0, 0):
             found.add(most)
     for e in list(found):
-        while e > 0:
+        e = page.marked[page.parent[e]] if e > 0 else 0
+        while e > 0 and e not in found:
             found.add(e)
             e = page.marked[page.parent[e]]
     return found | {0}
@@ -213,20 +221,18 @@ def main_text(html: str | None) -> str:
     section = 0
     if any(sizes):
         # An article element with nearly all content, or else the smallest section that leaves no content and no heading outside.
-        content, headings = {}, {}
+        content, headings = [0] * len(page.parent), [0] * len(page.parent)
         for i, size in zip(blocks, sizes):
-            e = page.homes[i]
-            heading = page.tag[e] in HEADINGS
-            while e >= 0:
-                content[e] = content.get(e, 0) + size
-                headings[e] = headings.get(e, 0) + heading
-                e = page.parent[e]
-        section = min((e for e in content if page.tag[e] in ARTICLES and content[e] >= SECTION_SHARE * content[0]), default=0)
-        inner = [] if section else [0]
-        while inner:
-            section = inner[0]
-            inner = [e for e in content if page.parent[e] == section and page.tag[e] in SECTIONS and content[e] == content[0]]
-            inner = [e for e in inner if page.tag[e] == "body" or headings[e] == headings[section]]
+            content[page.homes[i]] += size
+            headings[page.homes[i]] += page.tag[page.homes[i]] in HEADINGS
+        for e in range(len(page.parent) - 1, 0, -1):  # parents come first
+            content[page.parent[e]] += content[e]
+            headings[page.parent[e]] += headings[e]
+        section = min((e for e, tag in enumerate(page.tag) if tag in ARTICLES and content[e] >= SECTION_SHARE * content[0]), default=0)
+        if not section:
+            for e in range(1, len(page.parent)):
+                if page.parent[e] == section and page.tag[e] in SECTIONS and content[e] == content[0] and (page.tag[e] == "body" or headings[e] == headings[section]):
+                    section = e
         within = {section}
         for e in range(section + 1, len(page.parent)):  # parents come first
             if page.parent[e] in within:
@@ -243,7 +249,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | No
 
     Null, empty and text-free pages give an empty text. Plain text without
     any tag is one block. Pages are read alone, so repeated rows get equal
-    results.
+    results. Time grows with a page's length, however deep or broken it is.
     """
 
     def run(rows: pa.StructArray) -> list[pa.Array]:
