@@ -20,6 +20,7 @@ from textloom.operators.packing import chunk_provenance as chunk_rows
 from textloom.operators.packing import pack_sequences, pack_summary as summarize_packing
 from textloom.operators.splits import batch_plan as plan_batches
 from textloom.operators.splits import epoch_order, exact_split
+from textloom.operators.subwords import learn_subwords
 from textloom.operators.tokenize import tokenize_bpe as encode_bpe
 from textloom.operators.tokenize import tokenize_words as encode_words
 from textloom.operators.vocabulary import build_vocabulary, validate_vocabulary
@@ -158,6 +159,16 @@ def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_vocabulary(spark, path).select("token", "id", "count")
 
 
+def subword_vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge rules learnt from the training posts, stored with their token table for both stages."""
+    posts = tweets_split(spark, data_dir, MLM_SEEDS).filter(F.col("split") == "train")
+    vocab, merges = learn_subwords(posts, "text")
+    path = output_dir(spark, "subword_vocabulary")
+    save_vocabulary(vocab, f"{path}/vocab")
+    save_vocabulary(merges, f"{path}/merges")
+    return load_vocabulary(spark, f"{path}/merges")
+
+
 def vocabulary_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six checks of the stored token table and merge rules before tokenizing."""
     return validate_vocabulary(table(spark, data_dir, "vocab"), table(spark, data_dir, "merges"))
