@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import binarize_label, post_day
 from textloom.operators import head, runlog
+from textloom.operators.comparison import compare_predictions
 from textloom.operators.encoding import encode_fixed_length
 from textloom.operators.features import add_hashed_features
 from textloom.operators.tokenize import tokenize_bpe
@@ -71,22 +72,36 @@ def publish_best_models(spark: SparkSession, data_dir: str, store: str | None =
     return publish(spark, data_dir, store or output_dir(spark, "published"))[0]
 
 
+def published_head(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """The head of the best published classifier; empty if none is published."""
+    published, heads = publish(spark, data_dir, output_dir(spark, "published"))
+    best = published.filter("current and stage = 'clf'").orderBy(F.desc("test_metric"), "run_id").first()
+    return list(head.collect_heads(heads.filter(F.col("run_id") == (best["run_id"] if best else None))))
+
+
+def post_features(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to posts the features that heads read."""
+    vocab, merges = table(spark, data_dir, "vocab"), table(spark, data_dir, "merges")
+
+    def features(posts: DataFrame) -> DataFrame:
+        keep = posts.columns
+        ids = tokenize_bpe(posts, keep[0], "text", vocab, merges, keep_cols=keep)
+        return add_hashed_features(encode_fixed_length(ids, "input_ids", prep.MAX_LEN), keep)
+
+    return features
+
+
 def published_classifier(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
     """A function that adds run_id, epoch, p_positive and pred of the best published classifier to posts.
 
     It gives no rows if no classifier is published. The model stays the same
     between calls.
     """
-    published, heads = publish(spark, data_dir, output_dir(spark, "published"))
-    best = published.filter("current and stage = 'clf'").orderBy(F.desc("test_metric"), "run_id").first()
-    chosen = list(head.collect_heads(heads.filter(F.col("run_id") == (best["run_id"] if best else None))))
-    vocab, merges = table(spark, data_dir, "vocab"), table(spark, data_dir, "merges")
+    chosen, features = published_head(spark, data_dir), post_features(spark, data_dir)
 
     def predict(posts: DataFrame) -> DataFrame:
         keep = posts.columns
-        ids = tokenize_bpe(posts, keep[0], "text", vocab, merges, keep_cols=keep)
-        features = add_hashed_features(encode_fixed_length(ids, "input_ids", prep.MAX_LEN), keep)
-        scored = head.score_heads(features, chosen, keep, "features")
+        scored = head.score_heads(features(posts), chosen, keep, "features")
         p = 1 / (1 + F.exp(F.col("logit0") - F.col("logit1")))
         return scored.select(*keep, "run_id", "epoch", p.alias("p_positive"), "pred")
 
@@ -122,6 +137,22 @@ def test_score_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def challenger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each other stored head beats the published classifier on the test posts by more than chance.
+
+    Both heads are scored on the same posts; posts equal in all columns count
+    once. There are no rows without a published classifier or test posts.
+    """
+    published = published_head(spark, data_dir)
+    test = prep.tweets_split(spark, data_dir).filter("split = 'test'").select(*prep.TWEET_COLS).dropDuplicates()
+    labelled = test.select("text", binarize_label(F.col("sentiment")).alias("label")).filter("label is not null")
+    features = post_features(spark, data_dir)(labelled).select("label", "features")
+    scored = head.score_heads(features, published, ["label", "features"], "features")
+    posts = materialize(scored.select("label", "features", F.col("pred").alias("published_pred")), "published_predictions")
+    challengers = (h for h in head.collect_heads(table(spark, data_dir, "head_weights")) if h[:2] not in [p[:2] for p in published])
+    return compare_predictions(head.score_heads(posts, challengers, ["label", "published_pred"], "features"))
+
+
 def mood_index_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of the posts' predicted daily mood with the mood index some days later or earlier.
 
