@@ -192,7 +192,9 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert len(odd) == 6 and all(0 <= r.score < 0.5 for r in odd)
 
 
-def test_toxicity_needs_both_classes(spark):
-    with pytest.raises(ValueError):
-        known = spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, toxic int")
-        toxicity.fit_toxicity(known, known)
+@pytest.mark.parametrize("label, toxic", [(None, False), (0, False), (1, True)])
+def test_toxicity_without_both_classes(spark, documents, label, toxic):
+    known = spark.createDataFrame([] if label is None else [(1, "a", label), (2, None, label)], "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(documents(ODD), toxicity.fit_toxicity(known, known)).collect()
+    assert len(scored) == 6 and all((r.score > 0.99) == toxic and (r.score < 0.01) != toxic for r in scored)
+    assert toxicity.score_toxicity(documents([]), toxicity.fit_toxicity(known, known)).count() == 0

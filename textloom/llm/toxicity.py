@@ -44,6 +44,8 @@ SAVED_SHARES = (0.3, 0.5)
 TAIL = b"0123456789abcdefghijklmn"
 MARKS = b".,;:!?\"()[]%#$&*|"
 MAX_REMEMBERED = 400_000
+# Largest logit; its probability rounds to neither 0 nor 1.
+CERTAIN = 30.0
 
 
 def windows(text: bytes | None) -> list[bytes]:
@@ -143,7 +145,7 @@ def calibrate(features: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) ->
     ridge = np.full(len(weights), penalty)
     ridge[-1] = 1e-6
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(features @ weights, -CERTAIN, CERTAIN)))
         gradient = features.T @ (toxic - p) - ridge * weights
         weights = weights + np.linalg.solve((features.T * (p * (1 - p))) @ features + np.diag(ridge), gradient)
     return weights
@@ -157,7 +159,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, on: str = "doc_id", text: s
     hashes of texts are joined and sorted; then the chosen texts are
     fetched. Rows without a text or a label, and texts above ``FIT_BYTES``,
     are not trained on. The share of toxic rows among all labelled ones sets
-    the intercept. A class without rows is an error.
+    the intercept. If a class has no rows, nothing tells the classes apart:
+    every text then scores (nearly) 1 if all labelled rows are toxic, else 0.
     """
     content = F.col(text).cast("binary")
     digest = F.xxhash64(content).alias("digest")
@@ -166,7 +169,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, on: str = "doc_id", text: s
     rows = materialize(hashed.join(known, "id").drop("id"), "toxicity_labels")
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
-        raise ValueError("both toxic and ordinary labelled documents are needed")
+        features = len(SAVED) + len(SAVED_SHARES)
+        return ToxicityModel(*train_dictionaries([], []), (*[0.0] * (2 * features), CERTAIN if 1 in counts else -CERTAIN))
     sample = rows.filter(F.col("bytes") <= FIT_BYTES)
     chosen = [[r.digest for r in sample.filter(F.col("label") == kind).select("digest").distinct().orderBy("digest").limit(fit_docs).collect()]
               for kind in (0, 1)]
@@ -198,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
         if not task:
             task.append(Distances(model.toxic, model.ordinary))
         logits = np.array([task[0].features(t) @ weights for t in utf8(rows, text)], float)
-        return [pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))]
+        return [pa.array(1 / (1 + np.exp(-np.clip(logits, -CERTAIN, CERTAIN))))]
 
     return annotate(docs, run, T.StructType([T.StructField("score", T.DoubleType())]), keep)
 
