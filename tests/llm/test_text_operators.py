@@ -165,7 +165,8 @@ def test_token_counts(documents):
             assert trie.count(word) == plain_tokens(word, scores, trie.byte), word
     got = token_counts.count_tokens(documents([(9, "ab ab\nab"), *ODD]), scores, keep=["doc_id"]).select("row.doc_id", "n_tokens", "n_pretokens").collect()
     counts = {r.doc_id: tuple(r)[1:] for r in got}
-    assert counts[9] == (3 + 1, 4) or counts[9][1] == 4
+    pieces = ["ab", "▁ab", "\n", "ab"]
+    assert counts[9] == (sum(plain_tokens(p, scores, trie.byte) for p in pieces), 4)
     assert counts[1] == counts[2] == (0, 0) and len(got) == 7
 
 
