@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -75,6 +76,22 @@ def test_split_refines_a_hot_id(spark):
 
     assert sorted(map(key, plain.collect())) == sorted(map(key, refined.collect()))
 
+def test_split_moves_whole_rows_once(spark, capsys):
+    df = spark.createDataFrame([(i % 50, f"text {i}") for i in range(90)], "ids long, text string")
+    exact_split(df, "ids", (10, 9), tie_cols=["text"], copies=True).explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[[^\]]*\btext#", capsys.readouterr().out)
+    assert len(moved) == 1
+
+
+def test_epoch_orders_move_whole_rows_once(spark, capsys):
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(70)], "k long, text string")
+    ordered = epoch_order(df, "k", 7, 3, 32)
+    ordered.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^\]]*\btext#", capsys.readouterr().out)) == 1
+    keys = epoch_order(df.select("k"), "k", 7, 3, 32).withColumn("text", F.concat(F.lit("text "), "k"))
+    assert sorted(ordered.select(keys.columns).collect()) == sorted(keys.collect())
+    assert ordered.count() == 210
+
 
 def test_batches(spark):
     ordered = epoch_order(spark.range(70).withColumnRenamed("id", "k"), "k", 7, 2, 32)

@@ -7,36 +7,47 @@ chunk. Scoring a masked position uses
     p(w | l, r) = (p(w | l) + p(w | r) + p(w)) / 3,
     p(w | c)    = (count(c, w) + k) / (total(c) + k V),
 
-with a term of 1/V where a neighbour is missing. Counts are aggregated
-with map-side combine; scoring joins each labelled position to the count
-rows it needs (AQE splits hot contexts such as the markers).
+with a term of 1/V where a neighbour is missing. Counts are taken from
+whole batches of chunks and then added up; scoring joins each labelled
+position to the count rows it needs (AQE splits hot contexts such as the
+markers).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textloom.operators.masking import IGNORE_LABEL
 
 FIRST_ORDINARY_ID = 4
+COUNTS = "kind string, context int, token int, count long"
+
+
+def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each batch of token lists, as rows of ``COUNTS``."""
+    for batch in batches:
+        ids = batch.column(0)
+        tokens = ids.flatten()
+        row = np.repeat(np.arange(len(ids)), ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        adjacent = pa.array(row[1:] == row[:-1])
+        before, after = tokens[:-1].filter(adjacent), tokens[1:].filter(adjacent)
+        for kind, context, token in (("unigram", pa.nulls(len(tokens), pa.int32()), tokens), ("left", before, after), ("right", after, before)):
+            seen = pa.table({"context": context, "token": token}).filter(pc.field("token") >= FIRST_ORDINARY_ID)
+            n = seen.group_by(["context", "token"], use_threads=False).aggregate([([], "count_all")])
+            kinds = pa.repeat(kind, len(n))
+            yield from pa.table([kinds, n["context"], n["token"], n["count_all"]], ["kind", "context", "token", "count"]).to_batches()
 
 
 def fit_counts(chunks: DataFrame, ids_col: str = "input_ids") -> DataFrame:
     """Rows (kind, context, token, count) with a positive count."""
-    p = chunks.select(F.col(ids_col).alias("_ids"), F.posexplode(ids_col).alias("_pos", "token"))
-    p = p.filter(F.col("token") >= FIRST_ORDINARY_ID)
-    n = F.size("_ids")
-    kinds = F.array(
-        F.struct(F.lit("unigram").alias("kind"), F.lit(None).cast("int").alias("context")),
-        F.when(F.col("_pos") > 0, F.struct(F.lit("left").alias("kind"), F.get(F.col("_ids"), F.col("_pos") - 1).alias("context"))),
-        F.when(F.col("_pos") < n - 1, F.struct(F.lit("right").alias("kind"), F.get(F.col("_ids"), F.col("_pos") + 1).alias("context"))),
-    )
-    e = p.select("token", F.explode(F.filter(kinds, lambda s: s.isNotNull())).alias("_k"))
-    e = e.select(F.col("_k.kind").alias("kind"), F.col("_k.context").alias("context"), "token")
-    return e.groupBy("kind", "context", "token").agg(F.count(F.lit(1)).alias("count"))
+    tallies = chunks.select(F.col(ids_col).cast("array<int>")).mapInArrow(_tally, COUNTS)
+    return tallies.groupBy("kind", "context", "token").agg(F.sum("count").alias("count"))
 
 
 def masked_positions(masked: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
