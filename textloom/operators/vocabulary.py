@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import words
 from textloom.operators.ordering import prefix_offsets
-from textloom.session import spread
+from textloom.session import materialize, spread
 
 # Special tokens and their fixed ids; <mask> takes the largest id.
 BOS, PAD, EOS, UNK = 0, 1, 2, 3
@@ -34,13 +34,14 @@ def build_vocabulary(df: DataFrame, text_col: str = "text", prefix_chars: int =
     token), which keeps the order while spreading the long tail of rare
     words over many buckets.
     """
-    counts = word_counts(df, text_col)
+    counts = materialize(word_counts(df, text_col), "word_counts")
     numbered = prefix_offsets(
         counts,
         [F.col("count").desc(), F.col("token")],
         [-F.col("count"), F.substring(F.col("token"), 1, prefix_chars)],
         start="_rank",
         total="_distinct",
+        stored=True,
     )
     body = numbered.select(
         "token", (F.col("_rank") + FIRST_WORD_ID).cast("int").alias("id"), F.col("count").cast("long")
