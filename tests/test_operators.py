@@ -76,6 +76,26 @@ def test_split_refines_a_hot_id(spark):
 
     assert sorted(map(key, plain.collect())) == sorted(map(key, refined.collect()))
 
+@pytest.mark.parametrize("ids", [0, 1, 2, 3, 7, 60])
+@pytest.mark.parametrize("limit", [1 << 16, 2])
+def test_split_without_ranks_is_the_same_split(spark, ids, limit):
+    # Made-up rows: up to eight texts an id, some of them repeated or null.
+    data = [(i if i % 5 else None, f"t{j // 2}" if j % 3 else None) for i in range(ids) for j in range(1 + i % 8)]
+    df = spark.createDataFrame(data, "ids long, text string")
+    split = lambda **how: exact_split(df, "ids", (10, 9), tie_cols=["text"], copies=True, **how).drop("ord").collect()
+    plain = split(ranked=False, hot_bucket_weight=limit)
+    assert sorted(map(repr, plain)) == sorted(map(repr, split()))
+
+
+def test_split_without_ranks_moves_no_other_ids(spark):
+    data = [(i // 3, f"text {i}") for i in range(900)]
+    df = spark.createDataFrame(data, "ids long, text string")
+    out = exact_split(df, "ids", (10, 9), tie_cols=["text"], copies=True, ranked=False)
+    # Rows that stay in place keep their order, so all but the two cut ids come in the order of their texts.
+    texts = [int(r["text"][5:]) for r in out.collect()]
+    assert texts[:-6] == sorted(texts[:-6])
+
+
 def test_split_moves_whole_rows_once(spark, capsys):
     df = spark.createDataFrame([(i % 50, f"text {i}") for i in range(90)], "ids long, text string")
     exact_split(df, "ids", (10, 9), tie_cols=["text"], copies=True).explain("formatted")

@@ -11,6 +11,10 @@ The rows themselves move once, to find their rank among the rows of their
 id. An id with more than ``HOT_GROUP_ROWS`` rows is ordered by many tasks:
 identical rows are collapsed to one with a count, the others are dealt by
 the start of their text, and the copies are expanded back at the end.
+
+A job that needs no ranks compares each row's hash with the two hashes at
+which the holdouts end. Then no rows move, apart from those of the two ids
+that a holdout's end cuts through.
 """
 
 from __future__ import annotations
@@ -87,6 +91,7 @@ def exact_split(
     digits: int = 3,
     hot_rows: int = HOT_GROUP_ROWS,
     hot_bucket_weight: int = HOT_GROUP_ROWS,
+    ranked: bool = True,
 ) -> DataFrame:
     """Add ``split`` ('train', 'val', 'test') and ``ord`` to every row.
 
@@ -98,11 +103,18 @@ def exact_split(
 
     An id with more than ``hot_bucket_weight`` rows is ordered by many tasks,
     and each of them writes at most ``hot_rows`` copies of a row at a time.
+
+    With ``ranked=False`` the rows get the same ``split`` but no ``ord``. The
+    ids are read several times for that, so ``df`` should be a stored table.
     """
     cols = list(df.columns)
     clash = [c for c in cols if c.startswith("_")]
     if clash:
         raise ValueError(f"columns starting with '_' are reserved for the split: {clash}")
+    if not ranked:
+        out = _split_at_cuts(df, id_col, seeds, tie_cols, val_frac, test_frac, hot_bucket_weight)
+        if out is not None:
+            return out
     key, key2 = (F.unhex(hash_key(s, F.col(id_col))) for s in seeds)
     ids = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).select(key.alias("_h"), key2.alias("_h2"), "_n")
     ids = materialize(ids, "split_ids")
@@ -125,7 +137,62 @@ def exact_split(
     split = F.when(F.col("_i") < F.col("_v"), "val").when(after_val < n_test, "test").otherwise("train")
     place = F.when(F.col("_i") < F.col("_v"), F.col("_s1") + F.col("_i")).when(after_val < n_test, after_val)
     out = out.select(*cols, split.alias("split"), place.otherwise(after_val - n_test).alias("ord"))
-    return out if hot is None else out.unionByName(hot)
+    out = out if hot is None else out.unionByName(hot)
+    return out if ranked else out.drop("ord")
+
+
+def _cut(hashes: DataFrame, name: str, place: int, taken: tuple[str, int] = ("", 0)) -> tuple[str, int, int] | None:
+    """The hash at ``place`` in the order of hashes, its number of rows, and how many of them come before.
+
+    ``taken`` names a hash of which so many rows do not count. Rows are
+    counted by the leading digits of their hash, with more digits each time,
+    until one hash is left. There is none if ``place`` is past the last row.
+    """
+    start = ""
+    while True:
+        digits = F.substring(name, 1, len(start) + 3).alias("start")
+        groups = hashes.filter(F.col(name).startswith(start)).groupBy(digits).agg(
+            F.count(F.lit(1)).alias("rows"), F.min(name).alias("first"), F.max(name).alias("last")
+        )
+        for g in sorted(groups.collect()):
+            rows = g["rows"] - (taken[1] if taken[0].startswith(g["start"]) else 0)
+            if place < rows:
+                break
+            place -= rows
+        else:
+            return None
+        if g["first"] == g["last"]:
+            return g["first"], g["rows"], place
+        start = g["start"]
+
+
+def _split_at_cuts(df: DataFrame, id_col: str, seeds: tuple[int, int], tie_cols: Sequence[str], val_frac: float,
+                   test_frac: float, max_rows: int) -> DataFrame | None:
+    """``df`` with ``split``; None if a holdout ends inside an id that has more than ``max_rows`` rows."""
+    hashed = df.withColumn("_h", hash_key(seeds[0], F.col(id_col))).withColumn("_h2", hash_key(seeds[1], F.col(id_col)))
+    size = df.count()
+    n_val = math.ceil(size * val_frac)
+    n_test = math.ceil((size - n_val) * test_frac)
+    val_end = _cut(hashed, "_h", n_val)
+    if val_end is None:
+        return df.withColumn("split", F.lit("val"))
+    h, h_rows, in_val = val_end
+    rest = hashed.filter(F.col("_h") >= h)
+    cut_id = rest.filter(F.col("_h") == h).select("_h2").first()[0]
+    # Without a row past the test set, every hash comes before its end.
+    h2, h2_rows, in_test = _cut(rest, "_h2", n_test, (cut_id, in_val)) or ("g", 0, 0)
+    if max(h_rows, h2_rows) > max_rows:
+        return None
+
+    on_cut = (F.col("_h") == h) | (F.col("_h2") == h2)
+    by_id = Window.partitionBy("_h").orderBy(*[F.col(c) for c in tie_cols or [id_col]])
+    rows = hashed.filter(~on_cut).withColumn("_i", F.lit(0)).unionByName(
+        hashed.filter(on_cut).withColumn("_i", F.row_number().over(by_id) - 1)
+    )
+    val = (F.col("_h") < h) | ((F.col("_h") == h) & (F.col("_i") < in_val))
+    after_val = F.col("_i") - F.when(F.col("_h") == h, in_val).otherwise(0)
+    test = (F.col("_h2") < h2) | ((F.col("_h2") == h2) & (after_val < in_test))
+    return rows.select(*df.columns, F.when(val, "val").when(test, "test").otherwise("train").alias("split"))
 
 
 def _split_hot_ids(rows: DataFrame, cols: Sequence[str], ties: Sequence[Column], tie_cols: Sequence[str], n_test: int,

@@ -40,6 +40,8 @@ TRAIN_BATCH, EVAL_BATCH = 32, 16
 VOCAB_SIZE, MASK_ID = 8000, 7999
 
 TWEET_COLS = ["sentiment", "ids", "date", "flag", "user", "text"]
+# Order of the posts that share an id.
+TWEET_TIES = ["text", "date", "flag", "user", "sentiment"]
 
 
 def documents_split(spark: SparkSession, data_dir: str, seeds=MLM_SEEDS) -> DataFrame:
@@ -55,14 +57,15 @@ def documents_split(spark: SparkSession, data_dir: str, seeds=MLM_SEEDS) -> Data
     return join_checked(docs, keys, "doc_id")
 
 
-def tweets_split(spark: SparkSession, data_dir: str, seeds=CLF_SEEDS, materialize: bool = False) -> DataFrame:
-    """Every post row with split and ord (copies included).
+def tweets_split(spark: SparkSession, data_dir: str, seeds=CLF_SEEDS, materialize: bool = False,
+                 ranked: bool = True) -> DataFrame:
+    """Every post row with split and, if ``ranked``, ord (copies included).
 
     With ``materialize`` the result is written once to the shared folder,
     for jobs that read the split more than once.
     """
     tw = table(spark, data_dir, "tweets").select(*TWEET_COLS)
-    s = exact_split(tw, "ids", seeds, tie_cols=["text", "date", "flag", "user", "sentiment"], copies=True)
+    s = exact_split(tw, "ids", seeds, tie_cols=TWEET_TIES, copies=True, ranked=ranked)
     return materialize_table(s, "tweet_split") if materialize else s
 
 
@@ -96,7 +99,7 @@ def shuffle_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches per pass and last-batch size of each classifier split."""
     counts = table(spark, data_dir, "tweets").select(*TWEET_COLS)
-    rows = exact_split(counts, "ids", CLF_SEEDS, tie_cols=["text", "date", "flag", "user", "sentiment"], copies=True)
+    rows = exact_split(counts, "ids", CLF_SEEDS, tie_cols=TWEET_TIES, copies=True)
     per_split = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     return plan_batches(per_split, {"train": TRAIN_BATCH, "val": EVAL_BATCH, "test": EVAL_BATCH})
 

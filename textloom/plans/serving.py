@@ -12,6 +12,7 @@ from textloom.operators import head, runlog
 from textloom.operators.comparison import compare_predictions
 from textloom.operators.encoding import encode_fixed_length
 from textloom.operators.features import add_hashed_features
+from textloom.operators.splits import exact_split
 from textloom.operators.tokenize import tokenize_bpe
 from textloom.plans import models, prep, runs
 from textloom.plans.corpus import index_daily
@@ -120,20 +121,23 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_score_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test score of the published classifier by whether either stage was trained on the text."""
-    split = prep.tweets_split(spark, data_dir, materialize=True).withColumn("label", binarize_label(F.col("sentiment")))
-    test = split.filter((F.col("split") == "test") & F.col("label").isNotNull() & (F.length("text") > 0))
-    scored = predict_posts(spark, data_dir, test.select("text", "label"))
-
-    def trained_on(rows: DataFrame, flag: str) -> DataFrame:
-        return rows.filter(F.col("split") == "train").select("text", F.lit(True).alias(flag)).distinct()
-
-    seen = scored.join(trained_on(prep.tweets_split(spark, data_dir, prep.MLM_SEEDS), "seen_by_mlm"), "text", "left")
-    seen = seen.join(trained_on(split, "seen_by_clf"), "text", "left").fillna(False, ["seen_by_mlm", "seen_by_clf"])
-    given = F.when(F.col("label") == 1, F.col("p_positive")).otherwise(1 - F.col("p_positive"))
-    return seen.groupBy("seen_by_mlm", "seen_by_clf").agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.lit(100.0) * F.count_if(F.col("pred") == F.col("label")) / F.count(F.lit(1))).alias("accuracy"),
-        F.avg(-F.log(given)).alias("loss"),
+    clf = prep.tweets_split(spark, data_dir, ranked=False).withColumnRenamed("split", "clf_split")
+    split = exact_split(clf, "ids", prep.MLM_SEEDS, tie_cols=prep.TWEET_TIES, copies=True, ranked=False)
+    label = binarize_label(F.col("sentiment"))
+    # Posts with the same text get the same prediction, so each text is scored once.
+    texts = split.filter(F.length("text") > 0).groupBy("text").agg(
+        F.count_if((F.col("clf_split") == "test") & (label == 1)).alias("positives"),
+        F.count_if((F.col("clf_split") == "test") & (label == 0)).alias("negatives"),
+        F.max(F.col("split") == "train").alias("seen_by_mlm"), F.max(F.col("clf_split") == "train").alias("seen_by_clf"),
+    )
+    scored = predict_posts(spark, data_dir, texts.filter("positives + negatives > 0"))
+    by_label = F.array(*[F.struct(F.lit(k).alias("label"), F.col(n).alias("n")) for k, n in ((1, "positives"), (0, "negatives"))])
+    rows = scored.select("seen_by_mlm", "seen_by_clf", "p_positive", "pred", F.inline(by_label)).filter("n > 0")
+    loss = -F.log(F.when(F.col("label") == 1, F.col("p_positive")).otherwise(1 - F.col("p_positive")))
+    return rows.groupBy("seen_by_mlm", "seen_by_clf").agg(
+        F.sum("n").alias("rows"),
+        (F.lit(100.0) * F.sum(F.when(F.col("pred") == F.col("label"), F.col("n")).otherwise(0)) / F.sum("n")).alias("accuracy"),
+        (F.sum(loss * F.col("n")) / F.sum(F.when(loss.isNotNull(), F.col("n")))).alias("loss"),
     )
 
 
