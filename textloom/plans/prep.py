@@ -164,7 +164,7 @@ def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subword_vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge rules learnt from the training posts, stored with their token table for both stages."""
-    posts = tweets_split(spark, data_dir, MLM_SEEDS).filter(F.col("split") == "train")
+    posts = tweets_split(spark, data_dir, MLM_SEEDS, ranked=False).filter(F.col("split") == "train")
     vocab, merges = learn_subwords(posts, "text")
     path = output_dir(spark, "subword_vocabulary")
     save_vocabulary(vocab, f"{path}/vocab")
