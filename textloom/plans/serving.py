@@ -148,7 +148,7 @@ def challenger_test(spark: SparkSession, data_dir: str) -> DataFrame:
     once. There are no rows without a published classifier or test posts.
     """
     published = published_head(spark, data_dir)
-    test = prep.tweets_split(spark, data_dir).filter("split = 'test'").select(*prep.TWEET_COLS).dropDuplicates()
+    test = prep.tweets_split(spark, data_dir, ranked=False).filter("split = 'test'").select(*prep.TWEET_COLS).dropDuplicates()
     labelled = test.select("text", binarize_label(F.col("sentiment")).alias("label")).filter("label is not null")
     features = post_features(spark, data_dir)(labelled).select("label", "features")
     scored = head.score_heads(features, published, ["label", "features"], "features")
