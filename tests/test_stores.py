@@ -70,6 +70,13 @@ def test_caller_supplied_encoder(spark):
     assert dict(map(tuple, encode_first_token(df, sums, "row_id").collect())) == {1: [11.0], 2: [2.0]}
 
 
+def test_encoder_gets_rows_of_similar_length_together(spark):
+    rows = [(i, [7] * 9, [1] * (9 if i % 2 else 2) + [0] * (0 if i % 2 else 7)) for i in range(64)]
+    df = spark.createDataFrame(rows, "row_id long, input_ids array<int>, attention_mask array<int>").coalesce(1)
+    longest = lambda ids, mask: np.full((*ids.shape, 1), mask.sum(axis=1).max())
+    assert dict(map(tuple, encode_first_token(df, longest, "row_id").collect())) == {i: [9.0 if i % 2 else 2.0] for i in range(64)}
+
+
 def test_hashed_attention_ignores_padding(spark, sf001):
     from textloom.operators.encoders import hashed_attention, token_vector
 

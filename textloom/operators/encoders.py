@@ -27,7 +27,8 @@ def encode_first_token(rows: DataFrame, encoder: Encoder, key_col: str, ids_col:
                        mask_col: str = "attention_mask") -> DataFrame:
     """``key_col`` and ``features``: the hidden vector at the first position of each row.
 
-    All rows must have the same number of positions.
+    All rows must have the same number of positions. Rows of similar length
+    are given to the encoder together, so that it can leave out padding.
     """
     rows = rows.select(key_col, ids_col, mask_col)
     schema = StructType([rows.schema[key_col], StructField("features", ArrayType(DoubleType()))])
@@ -37,6 +38,8 @@ def encode_first_token(rows: DataFrame, encoder: Encoder, key_col: str, ids_col:
 
     def encode(batches):
         for whole in batches:
+            attended = matrix(whole.column(2)).sum(axis=1) if whole.num_rows else []
+            whole = whole.take(pa.array(np.argsort(attended, kind="stable")))
             for start in range(0, whole.num_rows, ROWS_PER_CALL):
                 batch = whole.slice(start, ROWS_PER_CALL)
                 first = encoder(matrix(batch.column(1)), matrix(batch.column(2)))[:, 0, :]
@@ -56,11 +59,22 @@ _vectors: dict[int, np.ndarray] = {}
 
 
 def hashed_attention(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """One attention layer over fixed token vectors; masked positions get no weight."""
+    """One attention layer over fixed token vectors; masked positions get no weight.
+
+    Positions after the last attended one add nothing. Where they all hold
+    one padding token, their hidden vectors are equal too, so one is computed.
+    """
+    attended = np.flatnonzero((mask == 1).any(axis=0))
+    end = int(attended[-1]) + 1 if len(attended) else 0
+    width = ids.shape[1]
+    if end < width and (ids[:, end:] == ids[0, end]).all():
+        ids = ids[:, : end + 1]
     tokens, at = np.unique(ids, return_inverse=True)
     for t in tokens.tolist():
         if t not in _vectors:
             _vectors[t] = token_vector(t)
     e = np.stack([_vectors[t] for t in tokens.tolist()])[at.reshape(ids.shape)]
-    weights = np.exp(e @ e.transpose(0, 2, 1) / 8.0) * (mask == 1)[:, None, :]
-    return (weights @ e) / weights.sum(axis=2, keepdims=True)
+    keys = e[:, :end]
+    weights = np.exp(e @ keys.transpose(0, 2, 1) / 8.0) * (mask[:, :end] == 1)[:, None, :]
+    hidden = (weights @ keys) / weights.sum(axis=2, keepdims=True)
+    return hidden[:, np.minimum(np.arange(width), hidden.shape[1] - 1)]
