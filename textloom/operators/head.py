@@ -4,7 +4,7 @@ A head maps a 64-wide vector ``x`` to logits ``W2 . relu(W1 . x + b1) + b2``.
 Checkpoints are stored as tensor rows (run_id, epoch, name, shape,
 weights) in row-major order. Groups of valid checkpoints, of about 9 MB
 each, are broadcast to an Arrow map that scores every vector with every
-checkpoint of the group as one matrix product per batch.
+checkpoint of the group, one matrix product per checkpoint and batch.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from textloom.operators.ordering import balanced_buckets, prefix_offsets
 # Expected tensors of a head: name and shape.
 HEAD_SHAPES = {"W1": [64, 64], "b1": [64], "W2": [2, 64], "b2": [2]}
 MAX_CHECKPOINTS_PER_PASS = 256
-# Rows x checkpoints whose hidden layer (64 doubles each) a task holds at a time.
-MAX_HIDDEN_ROWS = 1 << 17
+# Rows x checkpoints whose scores a task holds at a time, and rows whose hidden layer it holds.
+MAX_SCORES = 1 << 16
+MAX_HIDDEN_ROWS = 1 << 12
 
 
 def _product(shape):
@@ -108,6 +109,15 @@ def vectors_matrix(col: pa.Array, width: int = 64) -> tuple[np.ndarray, np.ndarr
     return x, ok
 
 
+def head_logits(x: np.ndarray, w1: np.ndarray, b1: np.ndarray, w2: np.ndarray, b2: np.ndarray) -> np.ndarray:
+    """(heads x rows x 2) logits of stacked heads; one hidden layer is held at a time."""
+    z = np.empty((len(w1), len(x), 2))
+    for i in range(len(w1)):
+        hidden = np.maximum(x @ w1[i].T + b1[i], 0.0)
+        z[i] = np.einsum("ni,ci->nc", hidden, w2[i]) + b2[i]
+    return z
+
+
 def score_heads(vectors: DataFrame, heads: Iterable[tuple], keep: Sequence[str] = ("vec_id",),
                 vec_col: str = "embedding") -> DataFrame:
     """One row per checkpoint and vector: the kept columns, two logits and the predicted class.
@@ -128,19 +138,19 @@ def score_heads(vectors: DataFrame, heads: Iterable[tuple], keep: Sequence[str]
         def score(batches, shipped=shipped):
             run_ids, epochs, (w1, b1, w2, b2) = shipped.value
             k = len(run_ids)
-            step = max(1, MAX_HIDDEN_ROWS // k)
+            step = max(1, min(MAX_HIDDEN_ROWS, MAX_SCORES // k))
+            run_ids, epochs = pa.array(run_ids, type=pa.string()), np.array(epochs, dtype=np.int32)
             for whole in batches:
                 for batch in (whole.slice(i, step) for i in range(0, whole.num_rows, step)):
                     n = batch.num_rows
                     x, ok = vectors_matrix(batch.column(len(keep)))
-                    h = np.maximum(np.einsum("nj,kij->kni", x, w1) + b1[:, None, :], 0.0)
-                    z = np.einsum("kni,kci->knc", h, w2) + b2[:, None, :]
+                    z = head_logits(x, w1, b1, w2, b2)
                     z0, z1, valid = z[:, :, 0].reshape(-1), z[:, :, 1].reshape(-1), np.tile(ok, k)
                     pred = np.where(z0 >= z1, 0, 1).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(np.repeat(np.array(run_ids, dtype=object), n), type=pa.string()),
-                            pa.array(np.repeat(np.array(epochs, dtype=np.int32), n)),
+                            run_ids.take(pa.array(np.repeat(np.arange(k), n))),
+                            pa.array(np.repeat(epochs, n)),
                             *[pa.concat_arrays([batch.column(i)] * k) for i in range(len(keep))],
                             pa.array(z0, mask=~valid),
                             pa.array(z1, mask=~valid),
