@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from paths import data_root
 from textloom.functions.text import binarize_label
 from textloom.operators import head
+from textloom.operators.features import bag_matrix
+from textloom.operators.head import head_logits
 from textloom.plans import models, runs
 from textloom.session import table
 
@@ -89,3 +94,23 @@ def test_every_grid_point_reaches_the_majority_share(spark, sf01):
     counts = [r["count"] for r in data.groupBy("label").count().collect()]
     least = 100.0 * max(counts) / sum(counts) - 2
     assert len(rows) == 6 and all(r.best_val_accuracy >= least for r in rows), (least, rows)
+
+
+def test_padding_is_not_hashed():
+    ids, mask = (pa.array(rows, type=pa.list_(pa.int32())) for rows in ([[0, 9, 2, 1, 1], None, [7, 7]], [[1, 1, 1, 0, 0], [1], [1]]))
+    seen = {}
+    shares, ok = bag_matrix(ids, mask, 64, seen)
+    assert set(seen) == {0, 9, 2, 7}
+    assert ok.tolist() == [True, False, True] and np.allclose(shares.sum(axis=1), [1, 0, 1])
+
+
+def test_scoring_holds_one_hidden_layer_at_a_time():
+    r = np.random.default_rng(0)
+    x, heads = r.normal(size=(2048, 64)), [r.normal(size=(32, *shape)) for shape in ((64, 64), (64,), (2, 64), (2,))]
+    tracemalloc.start()
+    z = head_logits(x, *heads)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < z.nbytes + 4 * x.nbytes
+    w1, b1, w2, b2 = (part[5] for part in heads)
+    assert np.allclose(z[5, 7], w2 @ np.maximum(w1 @ x[7] + b1, 0) + b2)
