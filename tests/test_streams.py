@@ -100,3 +100,22 @@ def test_replayed_rows_count_as_new(spark, tmp_path):
         assert fresh.count() == 1
         jobs._append(fresh, path, "run_id")
     assert jobs._first_seen(spark, batch, 6, path, jobs.BATCH_LOG_SCHEMA, "run_id").count() == 0
+
+
+def test_few_rows_of_a_day_are_stored_in_one_file(spark, tmp_path, monkeypatch):
+    """Made-up posts of two days, dealt to many tasks."""
+    rows = [(4, i, "", "NO_QUERY", "someone", f"post {i}", datetime(2026, 4, 1 + i % 2).date()) for i in range(200)]
+    schema = f"{jobs.TWEETS_SCHEMA}, post_day date"
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        for limit, files in ((100, 1), (30, 4)):
+            monkeypatch.setattr(jobs, "FILE_ROWS", limit)
+            path = tmp_path / str(limit)
+            jobs._append(jobs._first_seen(spark, spark.createDataFrame(rows, schema), 0, str(path), schema, "post_day"), str(path), "post_day")
+            per_day = [len(list(day.glob("mb=0/*.parquet"))) for day in path.glob("post_day=*")]
+            assert len(per_day) == 2 and 1 <= min(per_day) and max(per_day) <= files
+            assert spark.read.parquet(str(path)).select("ids").distinct().count() == 200
+    finally:
+        spark.conf.set(key, before)

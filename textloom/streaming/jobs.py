@@ -16,6 +16,7 @@ row is dropped for being late, however late it is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ LOG_COLS = ["run_id", "attempt", "epoch", "split", "batch", "ts", "n_rows", "los
 # position id (partition << 33 | row) in the low 41 bits.
 BATCH_ID_SHIFT = 41
 MAX_BATCH_PARTITIONS = 255
+# Rows of a day or run that a micro-batch stores in one file, about.
+FILE_ROWS = 50_000
 
 
 def _read_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int | None):
@@ -65,14 +68,20 @@ def _first_seen(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
     ``path`` is partitioned by ``part`` and ``mb``, the micro-batch. Only
     partitions that ``batch`` touches are read. Rows of this or a later
     micro-batch are ignored, so a replay gives the same rows.
+
+    The rows of a partition go to as few tasks as their number allows, since
+    each task that writes them adds a file.
     """
     cols = batch.columns
+    sizes = {r[0]: r[1] for r in batch.groupBy(part).count().collect()}
+    tasks = math.ceil(max(sizes.values(), default=1) / FILE_ROWS)
     rows = batch.withColumn("mb", F.lit(batch_id))
     if _exists(spark, path):
-        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        touched = list(sizes)
         stored = spark.read.schema(f"{schema}, mb int").parquet(path)
         rows = rows.unionByName(stored.filter(F.col(part).isin(touched) & (F.col("mb") < batch_id)).select(*cols, "mb"))
-    return rows.groupBy(*cols).agg(F.min("mb").alias("mb")).filter(F.col("mb") == batch_id)
+    rows = rows.withColumn("_task", F.pmod(F.xxhash64(*cols), F.lit(tasks))).repartition(part, "_task")
+    return rows.groupBy(*cols, "_task").agg(F.min("mb").alias("mb")).filter(F.col("mb") == batch_id).drop("_task")
 
 
 def _append(rows: DataFrame, path: str, part: str) -> None:
