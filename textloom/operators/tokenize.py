@@ -1,4 +1,4 @@
-"""Tokenizers: word mode (pure Spark) and byte-level BPE (Arrow batches).
+"""Tokenizers, word mode and byte-level BPE, over Arrow batches.
 
 Both put the start marker 0 and end marker 2 around the body and give an
 all-ones attention mask, with no padding or truncation.
@@ -10,8 +10,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from textloom.functions.text import words
 from textloom.operators.vocabulary import BOS, EOS, UNK, word_entries
@@ -19,6 +21,7 @@ from textloom.operators.vocabulary import BOS, EOS, UNK, word_entries
 
 # Largest token table shipped to every task for the word-to-id lookup.
 MAX_BROADCAST_TOKENS = 5_000_000
+ENCODED = StructType([StructField(c, ArrayType(IntegerType(), False), False) for c in ("input_ids", "attention_mask")])
 
 
 def tokenize_words(
@@ -32,23 +35,49 @@ def tokenize_words(
 ) -> DataFrame:
     """Encode texts to word ids between the markers; unknown words give 3.
 
-    Rows are hash-partitioned by key before words are exploded. The token
-    table is counted first: up to ``max_broadcast_tokens`` rows it is
-    broadcast, so the lookup is a map-side hash join and the regroup by
-    key reuses the partitioning (one shuffle of the texts in all); above
-    that it is a shuffle join, where AQE splits hot words. Empty, blank
-    and null texts give ``[0, 2]``. ``key_col`` must be unique.
+    The token table is counted first. Up to ``max_broadcast_tokens`` rows it
+    is shipped to the tasks, which look up the words where the texts are, so
+    nothing is shuffled. Above that words are joined with it and regrouped by
+    ``key_col``, which must be unique. Empty, blank and null texts give
+    ``[0, 2]``.
     """
     keep = [c for c in keep_cols if c != key_col]
     text = F.col(text_col)
     if lowercase:
         text = F.lower(text)
-    base = df.select(key_col, *keep, text.alias("_text")).repartition(key_col)
-    exploded = base.select(key_col, *keep, F.posexplode_outer(words(F.col("_text"))).alias("_pos", "_tok"))
-    vocab_words = word_entries(vocab).select(F.col("token").alias("_tok"), F.col("id").alias("_id"))
-    if vocab_words.count() <= max_broadcast_tokens:
-        vocab_words = F.broadcast(vocab_words)
-    joined = exploded.join(vocab_words, "_tok", "left")
+    base = df.select(key_col, *keep, words(text).alias("_words"))
+    vocab_words = word_entries(vocab).select("token", F.col("id").cast("int").alias("id"))
+    if vocab_words.count() > max_broadcast_tokens:
+        return _join_words(base, key_col, keep, vocab_words)
+    known = vocab_words.toArrow().combine_chunks()
+    shipped = df.sparkSession.sparkContext.broadcast((known["token"].combine_chunks(), known["id"].combine_chunks()))
+
+    def encode(batches):
+        tokens, numbers = shipped.value
+        for batch in batches:
+            column = batch.column("_words")
+            ids = numbers.take(pc.index_in(column.flatten(), value_set=tokens)).fill_null(UNK)
+            lists = _between_markers(ids.to_numpy(zero_copy_only=False), column.value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *lists], names=[key_col, *keep, *ENCODED.names])
+
+    return base.mapInArrow(encode, StructType([*base.schema.fields[:-1], *ENCODED.fields]))
+
+
+def _between_markers(ids: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Lists of the given lengths between the markers, from their ids end to end, and all-ones masks."""
+    ends = np.cumsum(lengths + 2, dtype=np.int32)
+    offsets = np.append(np.int32(0), ends)
+    flat, body = np.empty(offsets[-1], dtype=np.int32), np.ones(offsets[-1], dtype=bool)
+    for at, marker in ((offsets[:-1], BOS), (ends - 1, EOS)):
+        flat[at], body[at] = marker, False
+    flat[body] = ids
+    return tuple(pa.ListArray.from_arrays(pa.array(offsets), pa.array(x)) for x in (flat, np.ones_like(flat)))
+
+
+def _join_words(base: DataFrame, key_col: str, keep: Sequence[str], vocab_words: DataFrame) -> DataFrame:
+    """Encode lists of words with a token table that is too large to ship."""
+    exploded = base.select(key_col, *keep, F.posexplode_outer("_words").alias("_pos", "_tok"))
+    joined = exploded.join(vocab_words.select(F.col("token").alias("_tok"), F.col("id").alias("_id")), "_tok", "left")
     item = F.when(
         F.col("_pos").isNotNull(), F.struct(F.col("_pos"), F.coalesce(F.col("_id"), F.lit(UNK)).alias("_id"))
     )
@@ -96,27 +125,14 @@ def tokenize_bpe(
     keep = [c for c in keep_cols if c != key_col]
     cols = [key_col, *keep]
     base = df.select(*cols, F.col(text_col).alias("_text"))
-    in_schema = base.schema
-    out_fields = [in_schema[c] for c in cols]
-    from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
-
-    out_schema = StructType(
-        out_fields
-        + [
-            StructField("input_ids", ArrayType(IntegerType(), False), False),
-            StructField("attention_mask", ArrayType(IntegerType(), False), False),
-        ]
-    )
 
     def encode(batches):
-        v, m = shipped.value
-        tok = _bpe_tokenizer(v, m)
+        tok = _bpe_tokenizer(*shipped.value)
         for batch in batches:
             texts = [t if t is not None else "" for t in batch.column("_text").to_pylist()]
-            enc = tok.encode_batch_fast(texts, add_special_tokens=False)
-            ids = pa.array([[BOS, *e.ids, EOS] for e in enc], type=pa.list_(pa.int32()))
-            ones = pa.array(np.ones(len(ids.values), dtype=np.int32))
-            arrays = [batch.column(c) for c in cols] + [ids, pa.ListArray.from_arrays(ids.offsets, ones)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*cols, "input_ids", "attention_mask"])
+            found = [e.ids for e in tok.encode_batch_fast(texts, add_special_tokens=False)]
+            flat = [i for ids in found for i in ids]
+            lists = _between_markers(np.array(flat, dtype=np.int32), np.array([len(ids) for ids in found]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *lists], names=[*cols, *ENCODED.names])
 
-    return base.mapInArrow(encode, out_schema)
+    return base.mapInArrow(encode, StructType([*base.schema.fields[:-1], *ENCODED.fields]))

@@ -180,7 +180,7 @@ def vocabulary_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     s = documents_split(spark, data_dir)
     vocab = materialize_table(build_vocabulary(s.filter(F.col("split") == "train"), "text"), "vocabulary")
-    return encode_words(s, "doc_id", "text", vocab, keep_cols=["split"])
+    return encode_words(s.repartition("doc_id"), "doc_id", "text", vocab, keep_cols=["split"])
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
