@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from textloom.operators.subwords import BYTE_CHARS, learn_subwords
+from textloom.operators import tokenize
 from textloom.operators.tokenize import tokenize_bpe
 from textloom.operators.vocabulary import validate_vocabulary
 from textloom.session import table
@@ -88,3 +89,25 @@ def test_learnt_tables_encode_texts(spark):
     names = {i: t for t, i in vocab.collect()}
     got = {r.key: "".join(names[i] for i in r.input_ids[1:-1]) for r in tokenize_bpe(texts, "key", "text", vocab, merges).collect()}
     assert got == {t: t.replace(" ", "Ġ") for t in got}
+
+
+def test_repeated_words_are_encoded_once(monkeypatch):
+    """Made-up texts with all kinds of white space; the ids are those of the whole texts."""
+    text = "it's low low low\u00e9 12 low!"
+    texts = [text, text, "", " ", " low", "low ", "low  low", "low\n low", "low\tlow", "low\u3000 low", "\x1c low \x1c"]
+    whole = tokenize._bpe_tokenizer({c: i for i, c in enumerate(["<unk>", *BYTE_CHARS, "lo", "low", "\u0120low"])},
+                                    [("l", "o"), ("lo", "w"), ("\u0120", "low")])
+    encoded = []
+
+    class Counting:
+        def encode(self, piece, **options):
+            encoded.append(piece)
+            return whole.encode(piece, **options)
+
+    for limit in (tokenize.MAX_KEPT_PIECES, 2):
+        monkeypatch.setattr(tokenize, "MAX_KEPT_PIECES", limit)
+        pieces = tokenize._Pieces(Counting())
+        got = [[i for p in tokenize._pieces(t) for i in pieces[p]] for t in texts]
+        assert got == [whole.encode(t).ids for t in texts]
+        assert len(pieces) <= limit
+        assert limit == 2 or len(encoded) == len(set(encoded))
