@@ -17,7 +17,7 @@ from textloom.operators.features import add_hashed_features
 from textloom.operators.masking import mask_tokens
 from textloom.operators.packing import pack_sequences
 from textloom.operators.splits import batch_plan, epoch_order, exact_split
-from textloom.operators.tokenize import tokenize_words
+from textloom.operators.tokenize import look_up_words, tokenize_words
 from textloom.operators.vocabulary import build_vocabulary
 from textloom.sources import index_feed
 
@@ -176,14 +176,14 @@ def test_words_and_tokenize(spark):
     assert v["a"] == (4, 2) and v["b"] == (5, 1) and v["<mask>"][0] == 6
     tok = {r.doc_id: r.input_ids for r in tokenize_words(df, "doc_id", "text", vocab).collect()}
     assert tok == {1: [0, 4, 5, 4, 2], 2: [0, 2], 3: [0, 2], 4: [0, 3, 3, 5, 2]}
-    joined = tokenize_words(df, "doc_id", "text", vocab, max_broadcast_tokens=0)
-    assert {r.doc_id: r.input_ids for r in joined.collect()} == tok
+    for limit in (0, 100):
+        assert {r.doc_id: r.input_ids for r in look_up_words(df, "doc_id", "text", vocab, max_shipped_tokens=limit).collect()} == tok
 
 
 def test_words_are_looked_up_where_the_texts_are(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "b")], "key long, text string")
     vocab = spark.createDataFrame([("a", 4, 2), ("b", 5, 3)], "token string, id int, count long")
-    encoded = tokenize_words(df, "key", "text", vocab)
+    encoded = look_up_words(df, "key", "text", vocab)
     assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.input_ids for r in encoded.collect()) == [[0, 4, 5, 2], [0, 4, 5, 2], [0, 5, 2]]
 

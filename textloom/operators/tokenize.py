@@ -1,4 +1,4 @@
-"""Tokenizers, word mode and byte-level BPE, over Arrow batches.
+"""Tokenizers: word mode and byte-level BPE.
 
 Both put the start marker 0 and end marker 2 around the body and give an
 all-ones attention mask, with no padding or truncation.
@@ -38,21 +38,47 @@ def tokenize_words(
 ) -> DataFrame:
     """Encode texts to word ids between the markers; unknown words give 3.
 
-    The token table is counted first. Up to ``max_broadcast_tokens`` rows it
-    is shipped to the tasks, which look up the words where the texts are, so
-    nothing is shuffled. Above that words are joined with it and regrouped by
-    ``key_col``, which must be unique. Empty, blank and null texts give
-    ``[0, 2]``.
+    Rows are hash-partitioned by key before words are exploded. The token
+    table is counted first: up to ``max_broadcast_tokens`` rows it is
+    broadcast, so the lookup is a map-side hash join and the regroup by
+    key reuses the partitioning (one shuffle of the texts in all); above
+    that it is a shuffle join, where AQE splits hot words. Empty, blank
+    and null texts give ``[0, 2]``. ``key_col`` must be unique.
     """
     keep = [c for c in keep_cols if c != key_col]
     text = F.col(text_col)
     if lowercase:
         text = F.lower(text)
-    base = df.select(key_col, *keep, words(text).alias("_words"))
-    vocab_words = word_entries(vocab).select("token", F.col("id").cast("int").alias("id"))
-    if vocab_words.count() > max_broadcast_tokens:
-        return _join_words(base, key_col, keep, vocab_words)
-    known = vocab_words.toArrow().combine_chunks()
+    base = df.select(key_col, *keep, text.alias("_text")).repartition(key_col)
+    exploded = base.select(key_col, *keep, F.posexplode_outer(words(F.col("_text"))).alias("_pos", "_tok"))
+    vocab_words = word_entries(vocab).select(F.col("token").alias("_tok"), F.col("id").alias("_id"))
+    if vocab_words.count() <= max_broadcast_tokens:
+        vocab_words = F.broadcast(vocab_words)
+    joined = exploded.join(vocab_words, "_tok", "left")
+    item = F.when(
+        F.col("_pos").isNotNull(), F.struct(F.col("_pos"), F.coalesce(F.col("_id"), F.lit(UNK)).alias("_id"))
+    )
+    grouped = joined.groupBy(key_col, *keep).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    ids = F.concat(
+        F.array(F.lit(BOS)), F.transform(F.col("_items"), lambda s: s["_id"].cast("int")), F.array(F.lit(EOS))
+    )
+    out = grouped.select(key_col, *keep, ids.alias("input_ids"))
+    return out.withColumn("attention_mask", F.transform(F.col("input_ids"), lambda _: F.lit(1)))
+
+
+def look_up_words(df: DataFrame, key_col: str, text_col: str, vocab: DataFrame, keep_cols: Sequence[str] = (),
+                  max_shipped_tokens: int = MAX_BROADCAST_TOKENS) -> DataFrame:
+    """``tokenize_words`` where the texts are: nothing is shuffled, and each row is encoded by itself.
+
+    The token table is shipped to the tasks. One with more than
+    ``max_shipped_tokens`` rows is joined by ``tokenize_words`` instead.
+    """
+    entries = word_entries(vocab).select("token", F.col("id").cast("int").alias("id"))
+    if entries.count() > max_shipped_tokens:
+        return tokenize_words(df, key_col, text_col, vocab, keep_cols, max_broadcast_tokens=max_shipped_tokens)
+    keep = [c for c in keep_cols if c != key_col]
+    base = df.select(key_col, *keep, words(F.col(text_col)).alias("_words"))
+    known = entries.toArrow()
     shipped = df.sparkSession.sparkContext.broadcast((known["token"].combine_chunks(), known["id"].combine_chunks()))
 
     def encode(batches):
@@ -77,21 +103,6 @@ def _between_markers(ids: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, pa
     return tuple(pa.ListArray.from_arrays(pa.array(offsets), pa.array(x)) for x in (flat, np.ones_like(flat)))
 
 
-def _join_words(base: DataFrame, key_col: str, keep: Sequence[str], vocab_words: DataFrame) -> DataFrame:
-    """Encode lists of words with a token table that is too large to ship."""
-    exploded = base.select(key_col, *keep, F.posexplode_outer("_words").alias("_pos", "_tok"))
-    joined = exploded.join(vocab_words.select(F.col("token").alias("_tok"), F.col("id").alias("_id")), "_tok", "left")
-    item = F.when(
-        F.col("_pos").isNotNull(), F.struct(F.col("_pos"), F.coalesce(F.col("_id"), F.lit(UNK)).alias("_id"))
-    )
-    grouped = joined.groupBy(key_col, *keep).agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    ids = F.concat(
-        F.array(F.lit(BOS)), F.transform(F.col("_items"), lambda s: s["_id"].cast("int")), F.array(F.lit(EOS))
-    )
-    out = grouped.select(key_col, *keep, ids.alias("input_ids"))
-    return out.withColumn("attention_mask", F.transform(F.col("input_ids"), lambda _: F.lit(1)))
-
-
 def _bpe_tokenizer(vocab: dict[str, int], merges: list[tuple[str, str]]):
     from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 

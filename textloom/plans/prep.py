@@ -21,6 +21,7 @@ from textloom.operators.packing import pack_sequences, pack_summary as summarize
 from textloom.operators.splits import batch_plan as plan_batches
 from textloom.operators.splits import epoch_order, exact_split
 from textloom.operators.subwords import learn_subwords
+from textloom.operators.tokenize import look_up_words
 from textloom.operators.tokenize import tokenize_bpe as encode_bpe
 from textloom.operators.tokenize import tokenize_words as encode_words
 from textloom.operators.vocabulary import build_vocabulary, validate_vocabulary
@@ -180,7 +181,7 @@ def vocabulary_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     s = documents_split(spark, data_dir)
     vocab = materialize_table(build_vocabulary(s.filter(F.col("split") == "train"), "text"), "vocabulary")
-    return encode_words(s.repartition("doc_id"), "doc_id", "text", vocab, keep_cols=["split"])
+    return encode_words(s, "doc_id", "text", vocab, keep_cols=["split"])
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def tweet_words(spark: SparkSession, data_dir: str) -> DataFrame:
     s = s.withColumn("label", binarize_label(F.col("sentiment")))
     s = s.withColumn("_key", F.concat_ws(":", F.col("split"), F.col("ord")))
     vocab = materialize_table(build_vocabulary(s.filter(F.col("split") == "train"), "text"), "vocabulary")
-    return encode_words(s, "_key", "text", vocab, keep_cols=["ids", "split", "ord", "label"])
+    return look_up_words(s, "_key", "text", vocab, keep_cols=["ids", "split", "ord", "label"])
 
 
 def tweet_examples(spark: SparkSession, data_dir: str) -> DataFrame:
